@@ -1,2 +1,15 @@
 """Jobs: one function per report, extraction or ingest, taking a Spark session
 and a data folder and returning a DataFrame."""
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a job returns, over views named like the tables."""
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
