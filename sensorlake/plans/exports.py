@@ -15,7 +15,7 @@ from sensorlake.operators.dedup import first_per_key
 from sensorlake.schema import HISTORY_COLUMNS, READING_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import exports as src
-from sensorlake.sources.history import read_history, write_history
+from sensorlake.sources.history import history_schema, read_history, write_history
 from sensorlake.tables import read_table
 
 
@@ -107,25 +107,36 @@ def dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_per_key(readings, ["device", "time"], ["path", "line_no"])
 
 
+def _vendor_batches(spark: SparkSession, base_dir: str, run: str) -> dict[str, DataFrame]:
+    """Parse and deduplicate all export lines once, write them below ``run``, read each vendor back."""
+    files, lines = _exports(spark, base_dir)
+    target = f"{run}/batch"
+    ingest.vendor_batches(files, lines).write.mode("overwrite").partitionBy("folder").parquet(target)
+    written = spark.read.schema(history_schema().add("folder", "string")).option("basePath", target).parquet(target)
+    return ingest.split_batches(written)
+
+
+def _ingest(spark: SparkSession, base_dir: str, output_dir, vendors, columns, history=None) -> DataFrame:
+    run = new_run_dir(spark, "ingest")
+    parts = _vendor_batches(spark, base_dir, run)
+    start = _stored(spark, base_dir) if history is None else history
+    merged = ingest.merge_batches(start, **{v: parts[v] for v in vendors})
+    return _write_and_read(spark, merged.select(*columns), columns, output_dir or f"{run}/history")
+
+
 def ingest_mcci_exports(spark: SparkSession, base_dir: str, output_dir=None) -> DataFrame:
     """Merge the multi-device exports insert-only into the stored history."""
-    files, lines = _exports(spark, base_dir)
-    merged = ingest.ingest_mcci(_stored(spark, base_dir), files, lines)
-    return _write_and_read(spark, merged, READING_COLUMNS, output_dir)
+    return _ingest(spark, base_dir, output_dir, ["mcci"], READING_COLUMNS)
 
 
 def ingest_purpleair_exports(spark: SparkSession, base_dir: str, output_dir=None) -> DataFrame:
     """Rebuild the outdoor sensor's history from its exports; other devices unchanged."""
-    files, lines = _exports(spark, base_dir)
-    merged = ingest.ingest_purpleair(_stored(spark, base_dir), files, lines)
-    return _write_and_read(spark, merged.select(*HISTORY_COLUMNS), HISTORY_COLUMNS, output_dir)
+    return _ingest(spark, base_dir, output_dir, ["purpleair"], HISTORY_COLUMNS)
 
 
 def ingest_awair_exports(spark: SparkSession, base_dir: str, output_dir=None) -> DataFrame:
     """Rebuild every exported room monitor's history from its exports."""
-    files, lines = _exports(spark, base_dir)
-    merged = ingest.ingest_awair(_stored(spark, base_dir), files, lines)
-    return _write_and_read(spark, merged.select(*HISTORY_COLUMNS), HISTORY_COLUMNS, output_dir)
+    return _ingest(spark, base_dir, output_dir, ["awair"], HISTORY_COLUMNS)
 
 
 def consolidate_device_histories(spark: SparkSession, base_dir: str, output_dir=None, history=None) -> DataFrame:
@@ -134,8 +145,4 @@ def consolidate_device_histories(spark: SparkSession, base_dir: str, output_dir=
     ``history`` replaces the stored history as the starting point (running
     the job again on its own output changes nothing).
     """
-    files, lines = _exports(spark, base_dir)
-    start = _stored(spark, base_dir) if history is None else history
-    merged = ingest.consolidate(start, files, lines)
-    return _write_and_read(spark, merged, READING_COLUMNS, output_dir)
-
+    return _ingest(spark, base_dir, output_dir, ["mcci", "purpleair", "awair"], READING_COLUMNS, history)

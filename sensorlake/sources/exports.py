@@ -211,7 +211,9 @@ def accepted_readings(files: DataFrame, lines: DataFrame, folders=None, tz: str
     df = classified_lines(files, lines, tz)
     if folders is not None:
         df = df.where(F.col("folder").isin(list(folders)))
-    return df.where(F.col("reason").isNull()).select("path", "line_no", "modified_at", "device", "time", *READING_VALUES)
+    return df.where(F.col("reason").isNull()).select(
+        "folder", "path", "line_no", "modified_at", "device", "time", *READING_VALUES
+    )
 
 
 def rejected_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

@@ -169,3 +169,22 @@ def test_reply_status(spark):
         "r3.json": ("error", "database not found", 0, 0),
         "r4.json": ("error", "unreadable", 0, 0),
     }
+
+
+def test_one_pass_consolidation_equals_sequence_and_is_idempotent(spark, data_root):
+    from sensorlake.plans.exports import consolidate_device_histories
+    from sensorlake.schema import READING_COLUMNS
+    from sensorlake.tables import read_table
+
+    base = f"{data_root}/odd"
+    files, lines = read_table(spark, base, "export_files"), read_table(spark, base, "export_lines")
+    stored = read_table(spark, base, "stored_history")
+    step = ingest.ingest_mcci(stored, files, lines)
+    step = ingest.ingest_purpleair(step, files, lines)
+    step = ingest.ingest_awair(step, files, lines)
+    sequential = sorted(map(tuple, step.select(*READING_COLUMNS).collect()), key=str)
+    once = consolidate_device_histories(spark, base)
+    assert sorted(map(tuple, once.collect()), key=str) == sequential
+    twice = consolidate_device_histories(spark, base, history=once)
+    assert sorted(map(tuple, twice.collect()), key=str) == sequential
+    assert once.groupBy("device", "time").count().where("count > 1").count() == 0
