@@ -21,7 +21,10 @@ _ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\
 # Naive wall clock of the room monitors: date, 'T' or one blank, time.
 _WALL_CLOCK = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})$"
 
-_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+# One pattern with optional sections covers both separators, an optional
+# fraction of up to six digits and an optional offset or 'Z'.
+_PARSE_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS][XXX]"
+_WALL_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm:ssXXX"
 
 MICROS = {
     "ms": 1_000,
@@ -38,16 +41,13 @@ def parse_instant(text: Column) -> Column:
 
     Surrounding blanks are ignored.  Anything else -- a date without a time,
     an impossible date or time, empty text -- gives null.  Fractions beyond
-    microseconds are truncated.
+    microseconds are truncated.  The shape is checked by one regular
+    expression, then parsed once (a second parse only for longer fractions).
     """
     s = strip_blanks(text)
-    date = F.regexp_extract(s, _ISO_INSTANT, 1)
-    clock = F.regexp_extract(s, _ISO_INSTANT, 2)
-    fraction = F.rpad(F.substring(F.regexp_extract(s, _ISO_INSTANT, 3), 2, 6), 6, "0")
-    zone = F.regexp_extract(s, _ISO_INSTANT, 4)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    normalized = F.concat(date, F.lit(" "), clock, F.lit("."), fraction, offset)
-    return F.when(s.rlike(_ISO_INSTANT), F.try_to_timestamp(normalized, F.lit(_PARSE_FORMAT)))
+    fmt = F.lit(_PARSE_FORMAT)
+    micro = F.regexp_replace(s, r"(\.[0-9]{6})[0-9]+", "$1")
+    return F.when(s.rlike(_ISO_INSTANT), F.coalesce(F.try_to_timestamp(s, fmt), F.try_to_timestamp(micro, fmt)))
 
 
 def parse_wall_clock(text: Column) -> Column:
@@ -57,10 +57,7 @@ def parse_wall_clock(text: Column) -> Column:
     :func:`localize_wall_clock` turns it into the instant.
     """
     s = strip_blanks(text)
-    normalized = F.concat(
-        F.regexp_extract(s, _WALL_CLOCK, 1), F.lit(" "), F.regexp_extract(s, _WALL_CLOCK, 2), F.lit(".000000+00:00")
-    )
-    return F.when(s.rlike(_WALL_CLOCK), F.try_to_timestamp(normalized, F.lit(_PARSE_FORMAT)))
+    return F.when(s.rlike(_WALL_CLOCK), F.try_to_timestamp(F.concat(s, F.lit("+00:00")), F.lit(_WALL_FORMAT)))
 
 
 def wall_clock_kind(wall: Column, tz: str = LOCAL_TZ) -> Column:

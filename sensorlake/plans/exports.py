@@ -16,11 +16,11 @@ from sensorlake.schema import HISTORY_COLUMNS, READING_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import exports as src
 from sensorlake.sources.history import history_schema, read_history, write_history
-from sensorlake.tables import read_table
+from sensorlake.tables import read_table, spread
 
 
 def _exports(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, base_dir, "export_files"), read_table(spark, base_dir, "export_lines")
+    return read_table(spark, base_dir, "export_files"), spread(read_table(spark, base_dir, "export_lines"))
 
 
 def _stored(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.schema import FIELDS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import responses
-from sensorlake.tables import read_table
+from sensorlake.tables import read_table, spread
 
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "query_responses")
+    return spread(read_table(spark, base_dir, "query_responses"))
 
 
 def check_query_responses(spark: SparkSession, base_dir: str) -> DataFrame:

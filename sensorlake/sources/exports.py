@@ -80,6 +80,10 @@ def prepared_files(files: DataFrame) -> DataFrame:
         .withColumn("names", names)
         .withColumn("canonical", F.transform("names", lambda n: canonical_name(F.col("folder"), n)))
         .withColumn("has_device", F.array_contains("names", "device"))
+        .withColumn(
+            "positions",
+            F.struct(*[F.array_position("canonical", F.lit(n)).cast("int").alias(n) for n in ("device", *READING_VALUES)]),
+        )
         .withColumn("readable", F.col("csv") & ((F.col("folder") != "mcci") | F.col("has_device")))
     )
 
@@ -146,7 +150,8 @@ def header_mapping(files: DataFrame) -> DataFrame:
 
 
 def _canonical_value(name: str) -> Column:
-    return F.get(F.col("fields"), F.array_position(F.col("canonical"), F.lit(name)).cast("int") - 1)
+    """The field of a line under a canonical column name (position resolved once per file)."""
+    return F.get(F.col("fields"), F.col("positions")[name] - 1)
 
 
 def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, outdoor: str = OUTDOOR_DEVICE) -> DataFrame:
@@ -187,13 +192,12 @@ def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, out
         .when((folder == "mcci") & empty_device, F.lit("empty_device"))
     )
     df = df.select(
-        "path", "folder", "line_no", "line", "modified_at", "readable", "time_text", "canonical",
+        "path", "folder", "line_no", "line", "modified_at", "readable", "time_text", "fields", "positions",
         device.alias("device"), time.alias("time"), reason.alias("reason"),
-        F.transform("fields", to_number).alias("_numbers"),
     )
     values = []
     for name in READING_VALUES:
-        number = F.get(F.col("_numbers"), F.array_position(F.col("canonical"), F.lit(name)).cast("int") - 1)
+        number = to_number(_canonical_value(name))
         if name == "temp_f":
             number = F.when(folder == "mcci", celsius_to_fahrenheit(number)).otherwise(number)
         values.append(number.alias(name))
