@@ -6,6 +6,9 @@ Every micro-batch is parsed and normalised exactly like the batch ingest,
 reduced to the first row per (device, time) by arrival (modification time,
 then path, then line), and merged insert-only into the history store.
 
+Only the stored keys of the batch's devices are read: the semi-join on the
+partition column lets Spark prune the other devices' folders.
+
 A replayed micro-batch is harmless: rows whose (device, time) is already
 stored are never added again, and each append is committed atomically by the
 write job, so a stop at any moment followed by a restart from the checkpoint
@@ -51,10 +54,14 @@ def merge_arrivals(spark: SparkSession, batch: DataFrame, history_dir: str) -> N
     files = batch.select("path", "folder", "header", "modified_at").distinct()
     lines = batch.select("path", "line_no", "line")
     readings = accepted_readings(files, lines, ["mcci"])
-    firsts = first_per_key(readings, ["device", "time"], ARRIVAL_ORDER).select(*READING_COLUMNS)
-    stored = read_history(spark, history_dir).select("device", "time")
-    new = firsts.join(stored, ["device", "time"], "left_anti")
-    ordered_for_write(new).write.mode("append").partitionBy("device").parquet(history_dir)
+    firsts = first_per_key(readings, ["device", "time"], ARRIVAL_ORDER).select(*READING_COLUMNS).persist()
+    try:
+        devices = firsts.select("device").distinct()
+        stored = read_history(spark, history_dir).select("device", "time").join(devices, "device", "left_semi")
+        new = firsts.join(stored, ["device", "time"], "left_anti")
+        ordered_for_write(new).write.mode("append").partitionBy("device").parquet(history_dir)
+    finally:
+        firsts.unpersist()
 
 
 def start_mcci_ingest(
