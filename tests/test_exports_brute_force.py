@@ -204,3 +204,41 @@ def test_awair_ingest(spark, scale, data_root):
     got = [tuple(r) for r in exports.ingest_awair_exports(spark, base).collect()]
     assert_same_rows(got, want)
     assert not any(isinstance(v, float) and math.isnan(v) for r in got for v in r)
+
+
+def _stored(base, columns):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    rows = con.execute(f"SELECT device, time, {', '.join(columns)} FROM '{base}/stored_history.parquet'").fetchall()
+    return [(r[0], r[1].astimezone(UTC).replace(tzinfo=None), *r[2:]) for r in rows]
+
+
+HISTORY_VALUES = ["aqi", "pm_1_0", "pm_2_5", "pm_10", "temp_f", "rh", "t_dew_c", "tvoc", "v_bat", "co2", "voc", "pressure"]
+
+
+def test_mcci_ingest(spark, scale):
+    base, rows, _, _ = scale
+    firsts = {}
+    for r in sorted((r for r in rows if r["reason"] is None and r["folder"] == "mcci"),
+                    key=lambda r: (r["path"].encode(), r["line_no"])):
+        firsts.setdefault((r["device"], r["time"]), r)
+    extra = [v for v in VALUES if v not in HISTORY_VALUES]
+    stored = [(*r, *[None] * len(extra)) for r in _stored(base, HISTORY_VALUES)]
+    keys = {(r[0], r[1]) for r in stored}
+    order = HISTORY_VALUES + extra
+    want = stored + [(r["device"], r["time"], *[r[v] for v in order]) for k, r in firsts.items() if k not in keys]
+    got = [tuple(r) for r in exports.ingest_mcci_exports(spark, base).collect()]
+    assert_same_rows(got, want)
+
+
+def test_purpleair_ingest(spark, scale):
+    base, rows, _, _ = scale
+    firsts = {}
+    for r in sorted((r for r in rows if r["reason"] is None and r["folder"] == "purpleair"),
+                    key=lambda r: (r["path"].encode(), r["line_no"])):
+        firsts.setdefault((r["device"], r["time"]), r)
+    stored = _stored(base, HISTORY_VALUES)
+    want = [r for r in stored if not (firsts and r[0] == "88439")]
+    want += [(r["device"], r["time"], *[r[v] for v in HISTORY_VALUES]) for r in firsts.values()]
+    got = [tuple(r) for r in exports.ingest_purpleair_exports(spark, base).collect()]
+    assert_same_rows(got, want)

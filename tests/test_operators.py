@@ -155,3 +155,44 @@ def test_daily_active_devices_close_to_exact(spark, data_root):
 
     assert got.keys() == exact.keys()
     assert all(abs(got[d] - exact[d]) <= math.ceil(0.05 * exact[d]) for d in exact)
+
+
+def test_latest_status_and_point_merge_match_brute_force(spark, data_root):
+    from sensorlake.plans import server_points
+
+    base = f"{data_root}/odd"
+    points = read_table(spark, base, "env_points").collect()
+    by_device = {}
+    for p in points:
+        by_device.setdefault(p.dev_id, []).append(p)
+    got = {r.device: r for r in server_points.device_latest_status(spark, base).collect()}
+    assert got.keys() == by_device.keys()
+    for device, ps in by_device.items():
+        last = max(p.time for p in ps)
+        latest = max(p.received_at for p in ps if p.time == last)
+        candidates = {(p.display_name, p.v_bat, p.boot, p.pm_2_5) for p in ps if p.time == last and p.received_at == latest}
+        r = got[device]
+        assert (r.n_points, r.last_time, r.last_received_at) == (len(ps), last, latest)
+        assert (r.display_name, r.v_bat, r.boot, r.pm_2_5) in candidates
+
+    merged = server_points.merge_points_into_history(spark, base)
+    stored = {(r.device, r.time): r for r in read_table(spark, base, "stored_history").collect()}
+    rows = {(r.device, r.time): r for r in merged.collect()}
+    assert merged.count() == len(rows)
+    firsts = {}
+    for p in points:
+        key = (p.dev_id, p.time)
+        if key not in firsts or p.received_at < firsts[key][0]:
+            firsts[key] = (p.received_at, [p])
+        elif p.received_at == firsts[key][0]:
+            firsts[key][1].append(p)
+    assert rows.keys() == stored.keys() | firsts.keys()
+    for key, r in rows.items():
+        if key in stored:
+            assert r.pm_2_5 == stored[key].pm_2_5 and r.temp_f == stored[key].temp_f
+        else:
+            options = {(p.pm_2_5, None if p.temp_c is None else p.temp_c * 9 / 5 + 32, p.boot) for p in firsts[key][1]}
+            assert any(
+                r.pm_2_5 == a and r.boot == c and (b is None and r.temp_f is None or b is not None and abs(r.temp_f - b) < 1e-9)
+                for a, b, c in options
+            )
