@@ -7,7 +7,9 @@ reduced to the first row per (device, time) by arrival (modification time,
 then path, then line), and merged insert-only into the history store.
 
 Only the stored keys of the batch's devices are read: the semi-join on the
-partition column lets Spark prune the other devices' folders.
+partition column lets Spark prune the other devices' folders.  A micro-batch
+is bounded by the files that arrived, so its new rows are appended sorted
+within each task, without a further shuffle.
 
 A replayed micro-batch is harmless: rows whose (device, time) is already
 stored are never added again, and each append is committed atomically by the
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.dedup import first_per_key
 from sensorlake.schema import READING_COLUMNS
 from sensorlake.sources.exports import accepted_readings
-from sensorlake.sources.history import history_schema, ordered_for_write, read_history
+from sensorlake.sources.history import history_schema, read_history
 
 ARRIVAL_ORDER = ["modified_at", "path", "line_no"]
 
@@ -59,7 +61,7 @@ def merge_arrivals(spark: SparkSession, batch: DataFrame, history_dir: str) -> N
         devices = firsts.select("device").distinct()
         stored = read_history(spark, history_dir).select("device", "time").join(devices, "device", "left_semi")
         new = firsts.join(stored, ["device", "time"], "left_anti")
-        ordered_for_write(new).write.mode("append").partitionBy("device").parquet(history_dir)
+        new.sortWithinPartitions("device", "time").write.mode("append").partitionBy("device").parquet(history_dir)
     finally:
         firsts.unpersist()
 
