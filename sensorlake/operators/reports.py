@@ -219,6 +219,26 @@ def compare_series(
     )
 
 
+def compare_series_metrics(
+    history: DataFrame,
+    start,
+    end,
+    metrics: Sequence[str] = MENU_METRICS,
+    tz: str = LOCAL_TZ,
+    outdoor: str = OUTDOOR_DEVICE,
+) -> DataFrame:
+    """Raw indoor and outdoor series of several metrics in one scan: metric, role, device, time, value."""
+    rows = filter_local_dates(history, start, end, tz)
+    device = F.col("device")
+    role = F.when(device == outdoor, F.lit("outdoor")).when(~F.startswith(device, F.lit(outdoor)), F.lit("indoor"))
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), metric_column(m).alias("value")) for m in metrics]))
+    return (
+        rows.select(role.alias("role"), "device", "time", values.alias("m"))
+        .where(F.col("role").isNotNull())
+        .select(F.col("m.metric").alias("metric"), "role", "device", "time", F.col("m.value").alias("value"))
+    )
+
+
 def _hour_grid_join(indoor: DataFrame, outdoor_hours: DataFrame) -> DataFrame:
     """Each indoor device against the 24 local hours; keep hours seen on either side."""
     devices = indoor.select("device").distinct()

@@ -113,17 +113,8 @@ def metric_comparison_report(
 def metric_comparison_series(
     spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, metrics=tuple(MENU_METRICS)
 ) -> DataFrame:
-    """Companion table of the metric comparison: raw series per metric and role."""
-    from pyspark.sql import functions as F
-
-    history = _history(spark, base_dir)
-    parts = [
-        reports.compare_series(history, m, start, end).withColumn("metric", F.lit(m)) for m in metrics
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("metric", "role", "device", "time", "value")
+    """Companion table of the metric comparison: raw series per metric and role, in one scan."""
+    return reports.compare_series_metrics(_history(spark, base_dir), start, end, metrics)
 
 
 def local_time_parts(spark: SparkSession, base_dir: str, tz=LOCAL_TZ) -> DataFrame:

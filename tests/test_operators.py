@@ -196,3 +196,20 @@ def test_latest_status_and_point_merge_match_brute_force(spark, data_root):
                 r.pm_2_5 == a and r.boot == c and (b is None and r.temp_f is None or b is not None and abs(r.temp_f - b) < 1e-9)
                 for a, b, c in options
             )
+
+
+def test_metric_series_in_one_scan_equals_per_metric_series(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from sensorlake.schema import MENU_METRICS
+
+    history = read_table(spark, f"{data_root}/odd", "stored_history")
+    one = reports.compare_series_metrics(history, "2024-06-01", "2024-08-31")
+    parts = None
+    for m in MENU_METRICS:
+        part = reports.compare_series(history, m, "2024-06-01", "2024-08-31").withColumn("metric", F.lit(m))
+        parts = part if parts is None else parts.unionByName(part)
+    cols = ["metric", "role", "device", "time", "value"]
+    assert sorted(map(tuple, one.select(*cols).collect()), key=str) == sorted(
+        map(tuple, parts.select(*cols).collect()), key=str
+    )
