@@ -99,7 +99,10 @@ def fill_buckets(
     * ``linear``: as ``null``, gaps interpolate between the neighbouring
       valued buckets; edges stay null.
 
-    Values from outside the range are never used.  The grid has
+    Values from outside the range are never used.  The groups of the grid
+    come from the bucket means themselves (a group with a row in the range
+    has a bucket, even if all its values are null), so the points are
+    scanned once.  The grid has
     (end - start) / width rows per group, so the filling windows stay small
     however many points a group holds.
     """
@@ -119,7 +122,7 @@ def fill_buckets(
         return means.where(F.lit(False))
     first, last = lo - lo % w, (hi - 1) - (hi - 1) % w
     grid = (
-        in_range.select(*keys)
+        means.select(*keys)
         .distinct()
         .select(*keys, F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(w))).alias("_micros"))
         .select(*keys, F.timestamp_micros("_micros").alias(time_col))
