@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import celsius_to_fahrenheit
-from sensorlake.functions.times import bucket_start, day_start_instant, local_date
+from sensorlake.functions.times import bucket_start, day_start_instant, duration_micros, local_date
 from sensorlake.schema import FIELDS, LOCAL_TZ
 
 
@@ -68,8 +68,6 @@ def outage_gaps(points: DataFrame, min_gap: str = "1h") -> DataFrame:
     partial aggregation first; the ordering window then sees at most one row
     per device-hour, however many points the device sent.
     """
-    from sensorlake.functions.times import duration_micros
-
     gap_micros = duration_micros(min_gap)
     if gap_micros < duration_micros("1h"):
         raise ValueError("gaps shorter than the one-hour summary bucket are not supported")
@@ -131,8 +129,6 @@ def duplicate_report(points: DataFrame, fields=FIELDS) -> DataFrame:
 
 def late_arrivals(points: DataFrame, late_after: str = "1h", tz: str = LOCAL_TZ) -> DataFrame:
     """Per device and local day of reading: rows, rows arriving late, worst delay in seconds."""
-    from sensorlake.functions.times import duration_micros
-
     delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("time"))
     return points.groupBy(F.col("dev_id").alias("device"), local_date(F.col("time"), tz).alias("date")).agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators import points as pts
 from sensorlake.operators.buckets import bucket_aggregate, bucket_means, drop_empty_buckets, fill_buckets
