@@ -18,9 +18,21 @@ from sensorlake.schema import LOCAL_TZ, MENU_METRICS, OUTDOOR_DEVICE
 
 
 def _as_instant(value) -> Column:
+    if value is None:
+        raise ValueError("a time bound is required")
     return value if isinstance(value, Column) else instant(value)
 
 
+def _as_date(value) -> dt.date:
+    if value is None:
+        raise ValueError("a start and an end date are required")
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
+
 def filter_local_dates(
     df: DataFrame,
     start: str | dt.date,
@@ -35,11 +47,11 @@ def filter_local_dates(
     single instant.  With ``include_end_day`` the upper bound becomes
     ``time < next local midnight`` instead.
     """
+    start, end = _as_date(start), _as_date(end)
     lo = local_midnight(start, tz)
     t = F.col(time_col)
     if include_end_day:
-        end_day = dt.date.fromisoformat(str(end)) + dt.timedelta(days=1)
-        return df.where((t >= lo) & (t < local_midnight(end_day, tz)))
+        return df.where((t >= lo) & (t < local_midnight(end + dt.timedelta(days=1), tz)))
     return df.where((t >= lo) & (t <= local_midnight(end, tz)))
 
 

@@ -213,3 +213,20 @@ def test_metric_series_in_one_scan_equals_per_metric_series(spark, data_root):
     assert sorted(map(tuple, one.select(*cols).collect()), key=str) == sorted(
         map(tuple, parts.select(*cols).collect()), key=str
     )
+
+
+def test_filters_reject_missing_bounds_and_compose(spark):
+    from sensorlake.operators.filters import filter_local_dates, filter_lookback, filter_predicate, filter_utc_range
+
+    rows = [("d", dt.datetime(2024, 6, 1, 4)), ("d", dt.datetime(2024, 6, 2, 4)), ("e", dt.datetime(2024, 6, 1, 3, 59))]
+    df = spark.createDataFrame(rows, "device string, time timestamp")
+    with pytest.raises(ValueError):
+        filter_local_dates(df, None, "2024-06-01")
+    with pytest.raises(ValueError):
+        filter_utc_range(df, "2024-06-01T00:00:00Z", None)
+    assert filter_local_dates(df, "2024-06-01", "2024-06-01").count() == 1
+    assert filter_local_dates(df, "2024-06-02", "2024-06-01").count() == 0
+    assert filter_local_dates(df, dt.date(2024, 6, 1), "2024-06-01", include_end_day=True).count() == 1
+    assert filter_utc_range(df, "2024-06-02T00:00:00Z", "2024-06-01T00:00:00Z").count() == 0
+    both = filter_lookback(filter_predicate(df, "device = 'd'"), "1d", "2024-06-02T04:00:00Z")
+    assert [r.time for r in both.collect()] == [dt.datetime(2024, 6, 2, 4)]
