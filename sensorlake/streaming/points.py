@@ -5,16 +5,19 @@ keeps its aggregation state in Spark's state store under a checkpoint, and
 upserts its results into a keyed table (see :mod:`sensorlake.streaming.tables`).
 Without a watermark nothing is ever dropped, however late a point arrives; the
 state then holds one entry per result key (device-hour or device), which grows
-with the fleet and its time span, not with the number of points.
+with the fleet and its time span, not with the number of points.  Deduplication
+keeps no streaming state at all: its own output table remembers the keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import bucket_start
+from sensorlake.operators.dedup import first_per_key
 from sensorlake.schema import FIELDS
 from sensorlake.streaming.tables import log_writer, read_table
 
@@ -96,25 +99,61 @@ def read_last_seen(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, ["device"]).select("device", "last_time", "last_received_at", "n_points")
 
 
+DEDUP_COLUMNS = ["device", "time", "received_at", "display_name", *FIELDS]
+
+
+def _dedup_schema() -> T.StructType:
+    fields = [
+        T.StructField("device", T.StringType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("display_name", T.StringType()),
+    ]
+    fields += [T.StructField(f, T.DoubleType()) for f in FIELDS]
+    return T.StructType(fields + [T.StructField("date", T.DateType())])
+
+
+def dedup_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
+    """Append the micro-batch's first arrivals whose (device, time) is not stored yet.
+
+    The stored table is the memory of keys seen: it is partitioned by the UTC
+    date of ``time``, and only the dates the batch touches are read.  Keys are
+    remembered without expiry at no cost in streaming state, and a replayed
+    batch appends nothing twice.
+    """
+    firsts = (
+        first_per_key(batch.select(F.col("dev_id").alias("device"), *DEDUP_COLUMNS[1:]), ["device", "time"], ["received_at"])
+        .withColumn("date", F.to_date("time"))
+        .persist()
+    )
+    try:
+        dates = firsts.select("date").distinct()
+        stored = spark.read.schema(_dedup_schema()).parquet(table_dir).select("device", "time", "date")
+        seen = stored.join(dates, "date", "left_semi")
+        new = firsts.join(seen, ["device", "time", "date"], "left_anti")
+        new.sortWithinPartitions("date", "device", "time").write.mode("append").partitionBy("date").parquet(table_dir)
+    finally:
+        firsts.unpersist()
+
+
 def start_dedup(points: DataFrame, table_dir: str, checkpoint_dir: str, available_now=True) -> StreamingQuery:
-    """Keep the first arrival of every (device, time); keys are remembered without expiry.
+    """Keep the first arrival of every (device, time) while points stream in received_at order.
 
-    The state keeps, per key, the copy with the smallest ``received_at``
-    seen so far, so a copy arriving days later is still recognised, and one
-    arriving out of order with an earlier stamp still wins.
+    Within a micro-batch the copy with the smallest ``received_at`` wins;
+    across batches the earliest batch wins, so a copy arriving days later is
+    still recognised as a repeat.
     """
-    row = F.struct("received_at", "display_name", *FIELDS)
-    first = points.groupBy(F.col("dev_id").alias("device"), "time").agg(
-        F.min_by(row, F.col("received_at")).alias("_row")
+    spark = points.sparkSession
+    spark.createDataFrame([], _dedup_schema()).write.mode("append").partitionBy("date").parquet(table_dir)
+    writer = points.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, _batch_id: dedup_batch(spark, batch, table_dir)
     )
-    flat = first.select("device", "time", *[F.col("_row")[c].alias(c) for c in ["received_at", "display_name", *FIELDS]])
-    return _run(flat, table_dir, checkpoint_dir, available_now=available_now)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def read_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, ["device", "time"]).select(
-        "device", "time", "received_at", "display_name", *FIELDS
-    )
+    return spark.read.schema(_dedup_schema()).parquet(table_dir).select(*DEDUP_COLUMNS)
 
 
 def start_hourly_means_watermark(
