@@ -128,3 +128,14 @@ def write_device_csv(rows: DataFrame, path: str) -> None:
         .partitionBy("device")
         .csv(path)
     )
+
+
+def compact_history(spark: SparkSession, path: str, target: str, columns=READING_COLUMNS) -> DataFrame:
+    """Rewrite a history whose devices have gathered many small appended files.
+
+    Rows are unchanged; ``target`` receives the range-partitioned, time-ordered
+    layout of :func:`write_history`.  The source folder is left in place, so a
+    reader can switch to ``target`` once the write has committed.
+    """
+    write_history(read_history(spark, path, columns), target)
+    return read_history(spark, target, columns)

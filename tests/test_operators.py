@@ -230,3 +230,26 @@ def test_filters_reject_missing_bounds_and_compose(spark):
     assert filter_utc_range(df, "2024-06-02T00:00:00Z", "2024-06-01T00:00:00Z").count() == 0
     both = filter_lookback(filter_predicate(df, "device = 'd'"), "1d", "2024-06-02T04:00:00Z")
     assert [r.time for r in both.collect()] == [dt.datetime(2024, 6, 2, 4)]
+
+
+def test_history_write_compact_and_device_read(spark, data_root):
+    import os
+    import re
+    import tempfile
+
+    from sensorlake.schema import HISTORY_COLUMNS
+    from sensorlake.sources.history import compact_history, load_device, read_history, write_history
+
+    history = read_table(spark, f"{data_root}/odd", "stored_history")
+    root = tempfile.mkdtemp(prefix="history-")
+    write_history(history, f"{root}/v1")
+    for _ in range(2):
+        history.limit(0).write.mode("append").partitionBy("device").parquet(f"{root}/v1")
+    compacted = compact_history(spark, f"{root}/v1", f"{root}/v2", HISTORY_COLUMNS)
+    assert sorted(map(tuple, compacted.collect()), key=str) == sorted(map(tuple, history.collect()), key=str)
+    assert os.path.isdir(f"{root}/v2/device=88439")
+    one = load_device(read_history(spark, f"{root}/v2", HISTORY_COLUMNS), "88439")
+    times = [r.time for r in one.collect()]
+    assert times == sorted(times) and len(times) == history.where("device = '88439'").count()
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*device#\d+ = 88439", plan)
