@@ -77,8 +77,9 @@ def _text(x, unit=""):
     return str(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) + unit
 
 
-def test_format_summary_text(spark, data_root):
-    base = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_format_summary_text(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
     summary = {r.device: r for r in history_reports.summary_report(spark, base).collect()}
     got = {r.device: r for r in history_reports.format_summary_text(spark, base).collect()}
     assert got.keys() == summary.keys()
