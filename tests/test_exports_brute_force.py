@@ -242,3 +242,44 @@ def test_purpleair_ingest(spark, scale):
     want += [(r["device"], r["time"], *[r[v] for v in HISTORY_VALUES]) for r in firsts.values()]
     got = [tuple(r) for r in exports.ingest_purpleair_exports(spark, base).collect()]
     assert_same_rows(got, want)
+
+
+def _csv_lines(base):
+    con = duckdb.connect()
+    files = {p: (folder, header) for p, folder, header in
+             con.execute(f"SELECT path, folder, header FROM '{base}/export_files.parquet'").fetchall()}
+    lines = con.execute(f"SELECT path, line_no, line FROM '{base}/export_lines.parquet'").fetchall()
+    for path, line_no, line in lines:
+        if path in files and path.endswith(".csv"):
+            folder, header = files[path]
+            names = (header or "").split(",")
+            if names and names[-1] == "":
+                names = names[:-1]
+            yield path, line_no, line, folder, names
+
+
+def test_parse_export_times(spark, scale):
+    base = scale[0]
+    want = []
+    for path, line_no, line, folder, names in _csv_lines(base):
+        column = {"mcci": "time", "purpleair": "time_stamp"}.get(folder)
+        if column is None or column not in names:
+            continue
+        fields = line.split(",")
+        i = names.index(column)
+        text = fields[i] if i < len(fields) else None
+        want.append((path, line_no, text, iso_instant(text)))
+    got = [tuple(r) for r in exports.parse_export_times(spark, base).collect()]
+    assert_same_rows(got, want)
+
+
+def test_localize_awair_times(spark, scale):
+    base = scale[0]
+    want = []
+    for path, line_no, line, folder, _ in _csv_lines(base):
+        if folder != "awair":
+            continue
+        text = line.split(",")[0]
+        want.append((path, line_no, text, wall_clock(text)[1]))
+    got = [tuple(r) for r in exports.localize_awair_times(spark, base).collect()]
+    assert_same_rows(got, want)
