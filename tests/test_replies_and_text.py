@@ -92,3 +92,20 @@ def test_format_summary_text(spark, data_root, scale):
         assert t.avg_aqi == _text(s.avg_aqi)
         assert t.avg_heat_index == _text(s.avg_heat_index, " °F")
         assert t.peak_hour_text == (None if s.peak_hour is None else f"{s.peak_hour}:00")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_series_json(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    want = []
+    for path, body in _bodies(base):
+        for s in _usable(body) or []:
+            cols = s["columns"]
+            for values in s.get("values") or []:
+                row = dict(zip(cols, values))
+                device = (s.get("tags") or {}).get("devID")
+                for column, value in zip(cols, values):
+                    if column != "time":
+                        want.append((path, device, iso_instant(row.get("time")), column, _as_float(value)))
+    got = [tuple(r) for r in replies.scan_series_json(spark, base).collect()]
+    assert_same_rows(got, want)
