@@ -110,28 +110,28 @@ def _dedup_schema() -> T.StructType:
         T.StructField("display_name", T.StringType()),
     ]
     fields += [T.StructField(f, T.DoubleType()) for f in FIELDS]
-    return T.StructType(fields + [T.StructField("date", T.DateType())])
+    return T.StructType(fields + [T.StructField("month", T.DateType())])
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     """Append the micro-batch's first arrivals whose (device, time) is not stored yet.
 
     The stored table is the memory of keys seen: it is partitioned by the UTC
-    date of ``time``, and only the dates the batch touches are read.  Keys are
+    month of ``time``, and only the months the batch touches are read.  Keys are
     remembered without expiry at no cost in streaming state, and a replayed
     batch appends nothing twice.
     """
     firsts = (
         first_per_key(batch.select(F.col("dev_id").alias("device"), *DEDUP_COLUMNS[1:]), ["device", "time"], ["received_at"])
-        .withColumn("date", F.to_date("time"))
+        .withColumn("month", F.trunc(F.to_date("time"), "month"))
         .persist()
     )
     try:
-        dates = firsts.select("date").distinct()
-        stored = spark.read.schema(_dedup_schema()).parquet(table_dir).select("device", "time", "date")
-        seen = stored.join(dates, "date", "left_semi")
-        new = firsts.join(seen, ["device", "time", "date"], "left_anti")
-        new.sortWithinPartitions("date", "device", "time").write.mode("append").partitionBy("date").parquet(table_dir)
+        months = firsts.select("month").distinct()
+        stored = spark.read.schema(_dedup_schema()).parquet(table_dir).select("device", "time", "month")
+        seen = stored.join(months, "month", "left_semi")
+        new = firsts.join(seen, ["device", "time", "month"], "left_anti")
+        new.sortWithinPartitions("month", "device", "time").write.mode("append").partitionBy("month").parquet(table_dir)
     finally:
         firsts.unpersist()
 
@@ -144,7 +144,7 @@ def start_dedup(points: DataFrame, table_dir: str, checkpoint_dir: str, availabl
     still recognised as a repeat.
     """
     spark = points.sparkSession
-    spark.createDataFrame([], _dedup_schema()).write.mode("append").partitionBy("date").parquet(table_dir)
+    spark.createDataFrame([], _dedup_schema()).write.mode("append").partitionBy("month").parquet(table_dir)
     writer = points.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, _batch_id: dedup_batch(spark, batch, table_dir)
     )
