@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,14 @@ from sensorlake.plans import exports, history_reports, replies, server_points
 MODULES = (history_reports, server_points, exports, replies)
 
 
+def _value(text: str):
+    """A parameter value: JSON literals (true, 3, 0.5, ["a"]) as such, anything else as text."""
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text
+
+
 def jobs() -> dict:
     """Every job of the plans modules: public functions taking (spark, base_dir, ...)."""
     found = {}
@@ -58,7 +67,7 @@ def main(argv=None) -> int:
         key, sep, value = item.partition("=")
         if not sep:
             parser.error(f"parameter {item!r} is not KEY=VALUE")
-        params[key] = value
+        params[key] = _value(value)
 
     spark = SparkSession.builder.appName(f"sensorlake-{args.job}").getOrCreate()
     df = available[args.job](spark, args.data, **params)
