@@ -23,20 +23,30 @@ def _history(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stored_history")
 
 
-def summary_report(spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, tz=LOCAL_TZ) -> DataFrame:
-    """For every indoor device and a local date range: statistics, worst hour and PM2.5 category."""
-    return reports.summary_report(_history(spark, base_dir), start, end, tz)
+def summary_report(
+    spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, tz=LOCAL_TZ, include_end_day=False
+) -> DataFrame:
+    """For every indoor device and a local date range: statistics, worst hour and PM2.5 category.
+
+    The end day contributes only its midnight unless ``include_end_day``.
+    """
+    return reports.summary_report(_history(spark, base_dir), start, end, tz, include_end_day=include_end_day)
 
 
-def summary_daily_means(spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, tz=LOCAL_TZ) -> DataFrame:
+def summary_daily_means(
+    spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, tz=LOCAL_TZ, include_end_day=False
+) -> DataFrame:
     """Companion table of the summary: daily means of its rows per device and local date."""
-    rows = reports.indoor_devices(filter_local_dates(_history(spark, base_dir), start, end, tz))
+    rows = reports.indoor_devices(filter_local_dates(_history(spark, base_dir), start, end, tz, include_end_day))
     return reports.daily_means(rows, tz)
 
 
-def format_summary_text(spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, tz=LOCAL_TZ) -> DataFrame:
+def format_summary_text(
+    spark: SparkSession, base_dir: str, start=REPORT_START, end=REPORT_END, tz=LOCAL_TZ, include_end_day=False
+) -> DataFrame:
     """The summary rendered as display text with units."""
-    return reports.format_summary(reports.summary_report(_history(spark, base_dir), start, end, tz))
+    summary = reports.summary_report(_history(spark, base_dir), start, end, tz, include_end_day=include_end_day)
+    return reports.format_summary(summary)
 
 
 def summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
