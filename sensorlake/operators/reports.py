@@ -293,3 +293,21 @@ def compare_hourly(
     return compare_hourly_metrics(history, start, end, [metric], tz, outdoor).select(
         "device", "hour", "indoor_mean", "outdoor_mean"
     )
+
+
+def device_time_span(history: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per device: first and last reading, row count and distinct local days with data.
+
+    These bound the date range a report can be asked for.  Rows are reduced
+    per (device, local date) first, so the distinct-day count never needs a
+    distinct aggregate over raw rows.
+    """
+    days = history.groupBy("device", local_date(F.col("time"), tz).alias("date")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("time").alias("_first"), F.max("time").alias("_last")
+    )
+    return days.groupBy("device").agg(
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_days"),
+    )

@@ -142,6 +142,11 @@ def metric_series(spark: SparkSession, base_dir: str, metric="rh") -> DataFrame:
     return _metric_series(_history(spark, base_dir), metric)
 
 
+def device_time_span(spark: SparkSession, base_dir: str, tz=LOCAL_TZ) -> DataFrame:
+    """First and last reading, rows and local days with data of every stored device."""
+    return reports.device_time_span(_history(spark, base_dir), tz)
+
+
 def list_devices(spark: SparkSession, base_dir: str, outdoor=OUTDOOR_DEVICE) -> DataFrame:
     """Devices offered for reports, ascending."""
     return store.list_devices(_history(spark, base_dir), outdoor)
