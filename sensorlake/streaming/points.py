@@ -18,7 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import bucket_start
 from sensorlake.operators.dedup import first_per_key
+from sensorlake.operators.points import points_as_readings
 from sensorlake.schema import FIELDS
+from sensorlake.sources.history import read_history
+from sensorlake.streaming.exports import with_mcci_columns
 from sensorlake.streaming.tables import log_writer, read_table
 
 HOUR_KEYS = ["device", "time"]
@@ -174,3 +177,31 @@ def start_hourly_means_watermark(
     writer = hours.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).format("parquet")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output_dir)
+
+
+def merge_points_batch(spark: SparkSession, batch: DataFrame, history_dir: str) -> None:
+    """Insert one micro-batch of points into the history at ``history_dir``; stored keys never change.
+
+    Per (device, time) the batch keeps the copy received first; only the
+    stored keys of the batch's devices are read (partition pruning on the
+    device folders), and the append is committed atomically, so a replayed
+    batch inserts nothing twice.
+    """
+    firsts = with_mcci_columns(first_per_key(points_as_readings(batch), ["device", "time"], ["received_at"])).persist()
+    try:
+        devices = firsts.select("device").distinct()
+        stored = read_history(spark, history_dir).select("device", "time").join(devices, "device", "left_semi")
+        new = firsts.join(stored, ["device", "time"], "left_anti")
+        new.sortWithinPartitions("device", "time").write.mode("append").partitionBy("device").parquet(history_dir)
+    finally:
+        firsts.unpersist()
+
+
+def start_points_into_history(points: DataFrame, history_dir: str, checkpoint_dir: str, available_now=True) -> StreamingQuery:
+    """Merge arriving points insert-only into a history store that already holds the starting history."""
+    spark = points.sparkSession
+    writer = points.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, _batch_id: merge_points_batch(spark, batch, history_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
