@@ -208,7 +208,7 @@ def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, out
 
 
 def accepted_readings(files: DataFrame, lines: DataFrame, folders=None, tz: str = LOCAL_TZ) -> DataFrame:
-    """Accepted lines as canonical readings: path, line_no, device, time, values.
+    """Accepted lines as canonical readings: folder, path, line_no, modified_at, device, time, values.
 
     Repeated lines and repeated (device, time) are all kept.
     """
@@ -235,7 +235,6 @@ def file_audit(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ) -> DataFr
         classified_lines(files, lines, tz)
         .groupBy("path")
         .agg(
-            F.count(F.lit(1)).alias("_n"),
             F.count(F.when(F.col("reason") == "bad_time", 1)).alias("n_bad_time"),
             F.count(F.when(F.col("reason") == "ambiguous_time", 1)).alias("n_ambiguous"),
             F.count(F.when(F.col("reason") == "empty_device", 1)).alias("n_no_device"),
