@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.llm import exact_dedup, quality
+from sensorlake.llm import exact_dedup, quality, simhash
 from sensorlake.tables import read_table
 
 
@@ -16,3 +16,8 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with equal texts and the one of each group that stays."""
     return exact_dedup.mark_copies(read_table(spark, base_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of near copies it belongs to."""
+    return simhash.mark_near_copies(read_table(spark, base_dir, "documents"), shingle_words=3, max_distance=3)
