@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.llm import exact_dedup, quality, simhash
+from sensorlake.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from sensorlake.tables import read_table
 
 
@@ -21,3 +24,16 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the component of near copies it belongs to."""
     return simhash.mark_near_copies(read_table(spark, base_dir, "documents"), shingle_words=3, max_distance=3)
+
+
+def weighted_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights 1, 2, 3 in turn takes."""
+    return mixing.mix_plan(read_table(spark, base_dir, "documents"), weights=[1, 2, 3], most_repeats=3)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, rank_path: str | None = None) -> DataFrame:
+    """Token count and digests of every document's token ids and of the text decoded from them."""
+    ranks = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_table(spark, base_dir, "documents"), ranks)
+    decoded = byte_bpe.decode_column(byte_bpe.read_ranks(ranks), F.col("ids"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
