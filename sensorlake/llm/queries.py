@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, mixing, quality, simhash
+from sensorlake.llm import byte_bpe, exact_dedup, mixing, quality, simhash, token_counts, token_files
+from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
 
@@ -37,3 +38,17 @@ def encoded_documents(spark: SparkSession, base_dir: str, rank_path: str | None
     encoded = byte_bpe.encode_documents(read_table(spark, base_dir, "documents"), ranks)
     decoded = byte_bpe.decode_column(byte_bpe.read_ranks(ranks), F.col("ids"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
+def token_counts_per_document(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_documents(read_table(spark, base_dir, "documents"), path, limit=512)
+
+
+def token_file_index(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write all documents' token ids as compressed files and read back each one's place and checksum."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = new_run_dir(spark, "token-files")
+    token_files.write_tokens(read_table(spark, base_dir, "documents"), folder, path, end_id=1)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
