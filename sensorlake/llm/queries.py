@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, mixing, quality, simhash, token_counts, token_files
+from sensorlake.llm import byte_bpe, exact_dedup, mixing, privacy, quality, simhash, token_counts, token_files
 from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
@@ -52,3 +52,8 @@ def token_file_index(spark: SparkSession, base_dir: str, tokenizer_path: str | N
     folder = new_run_dir(spark, "token-files")
     token_files.write_tokens(read_table(spark, base_dir, "documents"), folder, path, end_id=1)
     return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with its personal data exchanged for pseudonyms of the same format."""
+    return privacy.pseudonymise(read_table(spark, base_dir, "documents"), key)
