@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, mixing, privacy, quality, simhash, token_counts, token_files
+from sensorlake.llm import byte_bpe, exact_dedup, licenses, mixing, privacy, quality, simhash, token_counts, token_files
 from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
@@ -57,3 +57,8 @@ def token_file_index(spark: SparkSession, base_dir: str, tokenizer_path: str | N
 def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
     """Every document with its personal data exchanged for pseudonyms of the same format."""
     return privacy.pseudonymise(read_table(spark, base_dir, "documents"), key)
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and statements in every document, with their places and labels."""
+    return licenses.label_documents(read_table(spark, base_dir, "documents"))
