@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, licenses, mixing, privacy, quality, simhash, token_counts, token_files
+from sensorlake.llm import byte_bpe, exact_dedup, licenses, mixing, privacy, quality, repeats, simhash, token_counts, token_files
 from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
@@ -62,3 +62,8 @@ def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "corp
 def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """License phrases and statements in every document, with their places and labels."""
     return licenses.label_documents(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that repeat in the corpus."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents"))
