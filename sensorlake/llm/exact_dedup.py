@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm import quotient_filter
-from sensorlake.llm.tables import numbered, text_or_empty, without_rows, written
+from sensorlake.llm.tables import numbered, stored, text_or_empty, without_rows, written
 
 #: Fingerprints that a merged filter holds on average; the number of filters follows from it.
 FILTER_SIZE = 1 << 16
@@ -39,22 +39,20 @@ def repeated_fingerprints(prints: DataFrame) -> DataFrame:
     return filters.groupBy("prefix").applyInArrow(merge, "fingerprint long")
 
 
-def _signature() -> dict[str, Column]:
-    return {"text_sha256": F.sha2(text_or_empty(), 256), "fingerprint": F.xxhash64(text_or_empty())}
-
-
-def _judged(table: DataFrame, texts: DataFrame) -> DataFrame:
-    """The numbered table with ``keep_id``, ``group_size`` and ``kept``; ``texts`` has the same texts."""
+def _judged(docs: DataFrame) -> DataFrame:
+    """The id and place of every document with ``keep_id``, ``group_size`` and ``kept``."""
+    table = numbered(docs, text_sha256=F.sha2(text_or_empty(), 256), fingerprint=F.xxhash64(text_or_empty()))
+    table = written(table.select("doc.doc_id", "row", "text_sha256", "fingerprint"), "text-signatures")
     repeated = written(repeated_fingerprints(table), "repeated-fingerprints")
-    bodies = texts.select(text_or_empty().alias("body"), F.xxhash64(text_or_empty()).alias("fingerprint"))
+    bodies = docs.select(text_or_empty().alias("body"), F.xxhash64(text_or_empty()).alias("fingerprint"))
     equal = bodies.join(repeated, "fingerprint").groupBy("fingerprint", "body").agg(F.count("*").alias("n")).where("n > 1")
     equal = written(equal.select(F.sha2("body", 256).alias("text_sha256")), "equal-texts")
     groups = table.join(equal, "text_sha256").groupBy("text_sha256").agg(
-        F.max(F.struct("doc.doc_id", "row")).alias("top"), F.count("*").alias("size"))
+        F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("size"))
     found = table.join(written(groups, "copy-groups"), "text_sha256", "left")
     return found.select(
-        "doc", "row", "text_sha256",
-        F.when(F.col("top").isNull(), F.col("doc.doc_id")).otherwise(F.col("top.doc_id")).alias("keep_id"),
+        "doc_id", "row", "text_sha256",
+        F.when(F.col("top").isNull(), F.col("doc_id")).otherwise(F.col("top.doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("top.row") == F.col("row"), F.lit(True)).alias("kept"),
     )
@@ -66,13 +64,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     The document with the largest ``doc_id`` stays; among rows that repeat that id, exactly one
     does, and a null id counts as smallest.  A null text equals an empty one.
     """
-    table = numbered(docs.select("doc_id", "text"), **_signature())
-    table = written(table.withColumn("doc", F.struct("doc.doc_id")), "text-signatures")
-    return _judged(table, docs).select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return _judged(stored(docs)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
-    table = written(numbered(docs, **_signature()), "text-signatures")
-    judged = _judged(table.withColumn("doc", F.struct("doc.doc_id")), table.select("doc.text"))
-    return without_rows(table, judged.where("not kept"), "dropped-copies")
+    docs = stored(docs)
+    return without_rows(docs, _judged(docs).where("not kept"), "dropped-copies")

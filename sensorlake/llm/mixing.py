@@ -67,8 +67,7 @@ def draw(docs: DataFrame, carry: list[str], weights: list[int], most_repeats: in
     order = F.xxhash64(F.lit(seed), "doc_id", body)
     table = docs.select(F.struct(*(F.col(c) for c in carry)).alias("doc"), F.col("source").alias("source"),
                         F.regexp_count(body, F.lit(WORD)).cast("long").alias("size"), order.alias("order"))
-    table = written(table.withColumn("block", F.pmod("order", F.lit(BLOCKS))), "mix-sizes")
-
+    table = table.withColumn("block", F.pmod("order", F.lit(BLOCKS)))
     blocks = written(table.groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
     permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "block"), "block")

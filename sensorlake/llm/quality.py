@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import WORD, text_or_empty, written
+from sensorlake.llm.tables import WORD, numbered, stored, text_or_empty, without_rows, written
 
 #: Rules that count only where the host is known to break them.
 HOST_RULES = {
@@ -42,15 +42,15 @@ def _repeated_words(grams: str) -> Column:
     return F.coalesce(F.size(F.array_distinct(covered)), F.lit(0))
 
 
-def measure(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """One row per document: its columns named in ``carry`` as struct ``doc``, its source and measures.
+def measure(docs: DataFrame) -> DataFrame:
+    """One row per stored document: its id, place (``row``), source (``host``) and measures.
 
     ``n_words`` counts runs of characters other than ASCII white space, ``word_chars`` their
     code points, ``n_symbols`` characters of ``#*$%&|<>``, ``n_dup_lines`` lines with a word that
     equal an earlier line, and ``n_repeat_words`` words in three-word windows that the text holds
     more than once.  A null text counts as empty.
     """
-    table = docs.select(F.struct(*(F.col(c) for c in carry)).alias("doc"), F.col("source").alias("host"), text_or_empty().alias("body"))
+    table = numbered(docs, body=text_or_empty()).select("doc.doc_id", "row", F.col("doc.source").alias("host"), "body")
     table = table.withColumns({
         "words": F.regexp_extract_all("body", F.lit(WORD), F.lit(0)),
         "lines": F.filter(F.split("body", "\n"), lambda line: line.rlike(WORD)),
@@ -58,7 +58,7 @@ def measure(docs: DataFrame, carry: list[str]) -> DataFrame:
     })
     table = table.withColumn("grams", _grams("words"))
     return table.select(
-        "doc", "host",
+        "doc_id", "row", "host",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
@@ -100,11 +100,12 @@ def judge(measured: DataFrame, host_limit: float = 0.5) -> DataFrame:
 
 def document_verdicts(docs: DataFrame, host_limit: float = 0.5) -> DataFrame:
     """One row per document: ``doc_id``, its measures, ``base_failed`` and ``kept``."""
-    measured = written(measure(docs, ["doc_id"]), "document-measures")
-    return judge(measured, host_limit).select("doc.doc_id", *MEASURES, "base_failed", "kept")
+    measured = written(measure(stored(docs)), "document-measures")
+    return judge(measured, host_limit).select("doc_id", *MEASURES, "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame, host_limit: float = 0.5) -> DataFrame:
     """The documents that pass, with all their columns."""
-    measured = written(measure(docs, docs.columns), "document-measures")
-    return judge(measured, host_limit).where("kept").select("doc.*")
+    docs = stored(docs)
+    measured = written(measure(docs), "document-measures")
+    return without_rows(docs, judge(measured, host_limit).where("not kept"), "rejected-documents")

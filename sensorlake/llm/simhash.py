@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
-from sensorlake.llm.tables import numbered, text_or_empty, without_rows, written
+from sensorlake.llm.tables import numbered, stored, text_or_empty, without_rows, written
 
 HASH_SEED = 42
 #: Buckets above this size are linked through shared neighbour values instead of pair by pair.
@@ -145,9 +145,11 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return index.repartition("variant").sortWithinPartitions("variant").mapInArrow(link, "a long, b long")
 
 
-def _grouped(table: DataFrame, max_distance: int) -> DataFrame:
-    """The numbered table with the first document (``first``: id and row) of each component."""
-    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "row")
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The id, place and fingerprint of every document with the ``first`` one of its component."""
+    table = numbered(docs, fingerprint=fingerprint_column(shingle_words)).select("doc.doc_id", "row", "fingerprint")
+    table = written(table, "text-fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     prints = written(table.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
     roots = components(linked_fingerprints(prints, max_distance))
     linked = prints.join(roots, F.col("fingerprint") == F.col("node")).select("fingerprint", "root", "first")
@@ -163,14 +165,12 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     Texts without words have fingerprint 0 and link like any other; a null text counts as
     empty.  Null ids never name a component unless all its ids are null.
     """
-    table = numbered(docs.select("doc_id", "text"), fingerprint=fingerprint_column(shingle_words))
-    table = written(table.withColumn("doc", F.struct("doc.doc_id")), "text-fingerprints")
-    return _grouped(table, max_distance).select(
-        "doc.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return _grouped(stored(docs), shingle_words, max_distance).select("doc_id", fingerprint, F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The documents with one left of each component, the one with the least ``doc_id``."""
-    table = written(numbered(docs, fingerprint=fingerprint_column(shingle_words)), "text-fingerprints")
-    grouped = _grouped(table.withColumn("doc", F.struct("doc.doc_id")), max_distance)
-    return without_rows(table, grouped.where("row <> first.row"), "dropped-near-copies")
+    docs = stored(docs)
+    grouped = _grouped(docs, shingle_words, max_distance)
+    return without_rows(docs, grouped.where("row <> first.row"), "dropped-near-copies")

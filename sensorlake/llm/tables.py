@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +15,39 @@ WORD = r"[^\x20\x09-\x0D]+"
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table into the cluster's shared folder and read it back.
 
-    This cuts the lineage at files that outlive any executor, keeps row numbers made by
-    ``monotonically_increasing_id`` stable for all later readers, and gives Catalyst the
-    table's true size, so that a join broadcasts it only below the session's threshold.
+    This cuts the lineage at files that outlive any executor, and gives Catalyst the table's
+    true size, so that a join broadcasts it only below the session's threshold.
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(docs: DataFrame) -> DataFrame:
+    """The documents as a plain Parquet table, written out first if they are anything else."""
+    plain = docs._jdf.queryExecution().analyzed().children().isEmpty()
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        plain = False
+    return docs if plain else written(docs, "documents")
+
+
 def numbered(docs: DataFrame, **columns: Column) -> DataFrame:
-    """The documents as struct ``doc`` beside a row number and derived columns."""
-    return docs.select(
-        F.struct("*").alias("doc"),
-        F.monotonically_increasing_id().alias("row"),
-        *(column.alias(name) for name, column in columns.items()),
-    )
-
-
-def without_rows(table: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """The documents of a numbered table except the given row numbers."""
-    rows = written(dropped.select("row"), name)
-    return table.join(rows, "row", "left_anti").select("doc.*")
+    """The columns of stored documents as struct ``doc``, their place as ``row``, and derived columns.
+
+    A row's place is its file and its position there.  Unlike a running number it stays the same
+    however often the table is read and on however many executors, so verdicts on rows can be
+    worked out without the texts and applied in a second read.
+    """
+    place = docs.metadataColumn("_metadata")
+    row = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
+    return docs.select(F.struct("*").alias("doc"), row.alias("row"), *(column.alias(name) for name, column in columns.items()))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """Stored documents except the given rows."""
+    return numbered(docs).join(written(dropped.select("row"), name), "row", "left_anti").select("doc.*")
 
 
 def text_or_empty(name: str = "text") -> Column:
