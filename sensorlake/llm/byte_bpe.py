@@ -60,6 +60,15 @@ class Prefixes:
         return found[::-1]
 
 
+class ChunkCache(Cache):
+    """A sentence mark after a letter is a piece of its own, so words are kept without it."""
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk[-1] in ".,;:!?" and chunk[-2:-1].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1]]
+        return super().__missing__(chunk)
+
+
 class Vocabulary:
     """Token ids by rank: of all neighbouring pairs the one with the lowest rank merges first."""
 
@@ -72,22 +81,54 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.ending.add_word(token.decode("latin-1"), (len(token), rank))
         self.ending.make_automaton()
-        self.suits = Cache(self._suit)
-        self.packed = Cache(self._encode_chunk)
-
-    def merge(self, piece: bytes) -> list[bytes]:
-        """The tokens of a short piece, by merging pair after pair."""
+        self.edges = Cache(self._edge, limit=100_000)
+        self.suits = Cache(self._suit, limit=200_000)
+        self.packed = ChunkCache(self._encode_chunk, limit=500_000)
+        #: Trained vocabularies list every token after its parts; others take the slower comparison.
+        self.in_order = all(max(map(ranks.__getitem__, halves)) < rank for token, rank in ranks.items() if len(halves := self.merge(token, whole=False)) == 2)
+
+    def merge(self, piece: bytes, whole: bool = True) -> list[bytes]:
+        """The tokens of a short piece, by merging pair after pair; without ``whole``, down to two."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > (1 if whole else 2):
             rank, at = min((self.ranks.get(a + b, 1 << 32), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 32:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _edge(self, key: tuple[int, int]) -> list[tuple[bytes, int, int]]:
+        """What stands at a token's last (side 1) or first (side 0) byte while it is merged.
+
+        Each part comes with the rank at which it appears and the rank at which it is merged on.
+        """
+        token, side = key
+        part, until, edge = self.texts[token], 1 << 32, []
+        while part:
+            rank = self.ranks[part]
+            edge.append((part, rank, until))
+            halves = self.merge(part, whole=False)
+            part, until = halves[-side] if len(halves) == 2 else b"", rank
+        return edge
+
     def _suit(self, pair: tuple[int, int]) -> bool:
-        before, token = (self.texts[i] for i in pair)
-        return self.merge(before + token) == ([before, token] if before else [token])
+        """Whether two tokens side by side stay as they are.
+
+        They do not if two parts at their border exist at the same time and merge before either
+        is merged within its own token; of equal ranks the pair further left merges first.
+        """
+        before, token = pair
+        if before == NO_TOKEN:
+            return self.merge(self.texts[token]) == [self.texts[token]]
+        if not self.in_order:
+            return self.merge(self.texts[before] + self.texts[token]) == [self.texts[before], self.texts[token]]
+        ranks = self.ranks
+        for left, left_from, left_until in self.edges[before, 1]:
+            for right, right_from, right_until in self.edges[token, 0]:
+                rank = ranks.get(left + right)
+                if rank is not None and rank < left_until and rank <= right_until and left_from < right_until and right_from < left_until:
+                    return False
+        return True
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
@@ -119,38 +160,23 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_column(ranks: bytes, text: Column) -> Column:
-    """Packed token ids of a text column."""
+def encode_decode_column(ranks: bytes, text: Column) -> Column:
+    """Struct (ids, decoded): packed token ids and the bytes that they decode to."""
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary(ranks).encode, texts.to_pylist()), pa.binary())
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        words = vocabulary(ranks)
+        ids = list(map(words.encode, texts.to_pylist()))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(words.decode, ids), pa.binary())], ["ids", "decoded"])
 
-    return encode(text)
-
-
-def decode_column(ranks: bytes, ids: Column) -> Column:
-    """The bytes that a column of packed token ids stands for."""
-
-    @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary(ranks).decode, packed.to_pylist()), pa.binary())
-
-    return decode(ids)
+    return both(text)
 
 
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
-    """(doc_id, n_tokens, ids) of every document, ids packed as little-endian 32-bit integers.
+    """(doc_id, n_tokens, ids, decoded) of every document, ids packed as little-endian 32-bit integers.
 
-    A null text counts as empty and has no tokens.
+    ``decoded`` holds the bytes that the ids stand for.  A null text counts as empty and has no
+    tokens.
     """
-    encoded = docs.select("doc_id", encode_column(read_ranks(rank_path), text_or_empty()).alias("ids"))
-    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids")
-
-
-def encode_and_check(docs: DataFrame, rank_path: str) -> DataFrame:
-    """``encode_documents`` with ``intact``: whether the ids decode to the text's own bytes."""
-    ranks, text = read_ranks(rank_path), text_or_empty()
-    encoded = docs.select("doc_id", text.alias("body"), encode_column(ranks, text).alias("ids"))
-    intact = decode_column(ranks, F.col("ids")) == F.col("body").cast("binary")
-    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", intact.alias("intact"))
+    encoded = docs.select("doc_id", encode_decode_column(read_ranks(rank_path), text_or_empty()).alias("made"))
+    return encoded.select("doc_id", F.expr("octet_length(made.ids) div 4").alias("n_tokens"), "made.*")

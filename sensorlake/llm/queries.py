@@ -36,8 +36,7 @@ def encoded_documents(spark: SparkSession, base_dir: str, rank_path: str | None
     """Token count and digests of every document's token ids and of the text decoded from them."""
     ranks = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = byte_bpe.encode_documents(read_table(spark, base_dir, "documents"), ranks)
-    decoded = byte_bpe.decode_column(byte_bpe.read_ranks(ranks), F.col("ids"))
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_counts_per_document(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def by_bytes(items: Iterable, size: Callable, limit: int) -> Iterator[list]:
 class Pieces:
     """What the tokenizer makes of each piece, reduced to what is asked for by ``result``."""
 
-    def __init__(self, tokenizer: Tokenizer, result: Callable[[Encoding], object], text_of: Callable[[Hashable], str], limit: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, result: Callable[[Encoding], object], text_of: Callable[[Hashable], str], limit: int = 500_000):
         self.tokenizer, self.result, self.text_of, self.half = tokenizer, result, text_of, limit // 2
         self.younger: dict = {}
         self.older: dict = {}
