@@ -44,7 +44,10 @@ def source_targets(sizes: DataFrame, weights: list[int], most_repeats: int) -> D
 
 
 def deal(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add column ``shard`` to (source, draw, ...): the splitting tree over ``shards`` leaves, a power of two."""
+    """Add column ``shard``: the splitting tree over ``shards`` leaves, a power of two.
+
+    ``blocks`` holds (source, draw, ...), where a source's blocks count their ``draw`` from 1.
+    """
     table = blocks.withColumn("node", F.lit(0))
     for level in range(shards.bit_length() - 1):
         at_random = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), F.lit(level), "source", "draw"), "source", "draw")
