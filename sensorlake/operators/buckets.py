@@ -127,7 +127,10 @@ def fill_buckets(
         .select(*keys, F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(w))).alias("_micros"))
         .select(*keys, F.timestamp_micros("_micros").alias(time_col))
     )
-    filled = grid.join(means, [*keys, time_col], "left")
+    # Tags may be null, and a null tag is a group like any other.
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"m.{c}")) for c in (*keys, time_col)]
+    values = [F.col(f"m.{c}") for c in means.columns if c not in (*keys, time_col)]
+    filled = grid.alias("g").join(means.alias("m"), same, "left").select("g.*", *values)
     v = F.col(value_col)
     if method == "null":
         return filled

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.schema import FIELDS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import responses
-from sensorlake.tables import read_table, spread
+from sensorlake.sources.flat_csv import CSV_OPTIONS
+from sensorlake.tables import read_table
 
 
 def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "query_responses"))
+    return read_table(spark, base_dir, "query_responses")
 
 
 def check_query_responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def convert_saved_responses(spark: SparkSession, base_dir: str, output_dir=None)
     out = points.select(
         "device", "path", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("time"), *FIELDS
     )
-    out.write.mode("overwrite").option("header", True).csv(f"{target}/points")
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{target}/points")
     responses.reply_errors(replies).write.mode("overwrite").parquet(f"{target}/errors")
     schema = T.StructType(
         [T.StructField("device", T.StringType()), T.StructField("path", T.StringType()),
@@ -54,7 +55,7 @@ def convert_saved_responses(spark: SparkSession, base_dir: str, output_dir=None)
     )
     back = (
         spark.read.schema(schema)
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(f"{target}/points")
     )

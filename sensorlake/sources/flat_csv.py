@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from sensorlake.schema import SNAKE_TO_SERVER
 from sensorlake.session import use_utc
 
+#: Standard CSV that keeps blanks at the ends of values and doubles quotes inside them.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
@@ -25,7 +28,7 @@ def write_points_csv(df: DataFrame, path: str) -> None:
         F.date_format("time", _TIME_FORMAT).alias("time"),
         *[F.col(c).alias(SNAKE_TO_SERVER.get(c, c)) for c in fields],
     )
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").csv(path)
 
 
 def read_points_csv(spark: SparkSession, path: str, fields) -> DataFrame:
@@ -35,5 +38,5 @@ def read_points_csv(spark: SparkSession, path: str, fields) -> DataFrame:
         [T.StructField("device", T.StringType()), T.StructField("time", T.TimestampType())]
         + [T.StructField(SNAKE_TO_SERVER.get(f, f), T.DoubleType()) for f in fields]
     )
-    df = spark.read.schema(schema).option("header", True).option("timestampFormat", _TIME_FORMAT).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("timestampFormat", _TIME_FORMAT).csv(path)
     return df.select("device", "time", *[F.col(f"`{SNAKE_TO_SERVER.get(f, f)}`").alias(f) for f in fields])

@@ -26,18 +26,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder, with the session pinned to UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores before heavy per-row work.
-
-    A table stored as one small file is scanned by one task; parsing its rows
-    then uses one core however many the cluster has.  When the scan yields
-    fewer partitions than the default parallelism, rows are redistributed
-    round-robin; a large table already has more splits than cores and is left
-    as it is, so no shuffle is added where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

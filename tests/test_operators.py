@@ -253,3 +253,14 @@ def test_history_write_compact_and_device_read(spark, data_root):
     assert times == sorted(times) and len(times) == history.where("device = '88439'").count()
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*device#\d+ = 88439", plan)
+
+
+def test_csv_exports_keep_blanks_and_quotes(spark, tmp_path):
+    import datetime as dt
+
+    from sensorlake.sources.flat_csv import read_points_csv, write_points_csv
+
+    names = ["Lobby", "Lobby ", ' "East" wing, 2']
+    rows = [(name, dt.datetime(2024, 6, 1), 1.5) for name in names]
+    write_points_csv(spark.createDataFrame(rows, "device string, time timestamp, temp_c double"), str(tmp_path / "csv"))
+    assert sorted(r.device for r in read_points_csv(spark, str(tmp_path / "csv"), ["temp_c"]).collect()) == sorted(names)
