@@ -59,6 +59,8 @@ def test_token_counts(spark):
 def test_token_files(spark):
     library = Tokenizer.from_file(path("word_bpe_49k.json"))
     data = [row for i, row in enumerate(rows()) if row[0] is not None and i < 37]
+    data.append((98, "The End. Don't, I say: WHY?! <|ENDOFTEXT|> e.g. Été.", "en", "a", 0))
+    data.append((99, "The End. <|endoftext|>. Stop, now.", "en", "a", 0))
     folder = new_run_dir(spark, "test-token-files")
     token_files.write_tokens(frame(spark, data, extra=True), folder, path("word_bpe_49k.json"), end_id=1)
     found, start = {r.doc_id: r for r in token_files.read_tokens(spark, folder).collect()}, 0
