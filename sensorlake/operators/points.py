@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numbers import celsius_to_fahrenheit
+from sensorlake.functions.numbers import celsius_to_fahrenheit, nan_to_null
 from sensorlake.functions.times import bucket_start, day_start_instant, duration_micros, local_date
 from sensorlake.schema import FIELDS, LOCAL_TZ
 
@@ -85,12 +85,15 @@ def outage_gaps(points: DataFrame, min_gap: str = "1h") -> DataFrame:
 
 
 def latest_status(points: DataFrame) -> DataFrame:
-    """Latest reading per device: last time, and the latest-received copy at that time."""
-    latest = F.struct(F.col("time"), F.col("received_at"))
+    """Latest reading per device: last time, and the latest-received copy at that time.
+
+    The last times come from a hash aggregate; only the copies at those times
+    are then compared as whole rows.
+    """
+    last = points.groupBy(F.col("dev_id").alias("device")).agg(F.count(F.lit(1)).alias("n_points"), F.max("time").alias("last_time"))
+    same = F.col("dev_id").eqNullSafe(F.col("device")) & F.col("time").eqNullSafe(F.col("last_time"))
     row = F.struct("received_at", "display_name", "v_bat", "boot", "pm_2_5")
-    per_device = points.groupBy(F.col("dev_id").alias("device")).agg(
-        F.count(F.lit(1)).alias("n_points"), F.max("time").alias("last_time"), F.max_by(row, latest).alias("_r")
-    )
+    per_device = points.join(last, same).groupBy("device", "n_points", "last_time").agg(F.max_by(row, F.struct("received_at")).alias("_r"))
     return per_device.select(
         "device",
         "n_points",
@@ -159,12 +162,15 @@ def daily_active_devices(points: DataFrame, rsd: float = 0.01, tz: str = LOCAL_T
 
 
 def points_as_readings(points: DataFrame) -> DataFrame:
-    """Server points as history readings: device, time, temp_f from temp_c, other fields as named."""
-    others = [f for f in FIELDS if f != "temp_c"]
+    """Server points as history readings: device, time, temp_f from temp_c, other fields as named.
+
+    NaN counts as missing; one stored NaN would spoil every mean over it.
+    """
+    others = [nan_to_null(F.col(f)).alias(f) for f in FIELDS if f != "temp_c"]
     return points.select(
         F.col("dev_id").alias("device"),
         "time",
         "received_at",
-        celsius_to_fahrenheit(F.col("temp_c")).alias("temp_f"),
+        celsius_to_fahrenheit(nan_to_null(F.col("temp_c"))).alias("temp_f"),
         *others,
     )

@@ -15,7 +15,8 @@ from sensorlake.operators.dedup import first_per_key
 from sensorlake.schema import HISTORY_COLUMNS, READING_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import exports as src
-from sensorlake.sources.history import history_schema, read_history, write_history
+from sensorlake.sources.folders import VENDOR_FOLDERS, read_export_folders
+from sensorlake.sources.history import create_history, history_schema, keys_near, read_history, write_history
 from sensorlake.tables import read_table
 
 
@@ -107,18 +108,17 @@ def dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_per_key(readings, ["device", "time"], ["path", "line_no"])
 
 
-def _vendor_batches(spark: SparkSession, base_dir: str, run: str) -> dict[str, DataFrame]:
-    """Parse and deduplicate all export lines once, write them below ``run``, read each vendor back."""
-    files, lines = _exports(spark, base_dir)
+def _vendor_batches(spark: SparkSession, files: DataFrame, lines: DataFrame, vendors, run: str) -> dict[str, DataFrame]:
+    """Parse and deduplicate the vendors' lines once, write them below ``run``, read each vendor back."""
     target = f"{run}/batch"
-    ingest.vendor_batches(files, lines).write.mode("overwrite").partitionBy("folder").parquet(target)
+    ingest.vendor_batches(files, lines, vendors=vendors).write.partitionBy("folder").parquet(target)
     written = spark.read.schema(history_schema().add("folder", "string")).option("basePath", target).parquet(target)
     return ingest.split_batches(written)
 
 
 def _ingest(spark: SparkSession, base_dir: str, output_dir, vendors, columns, history=None) -> DataFrame:
     run = new_run_dir(spark, "ingest")
-    parts = _vendor_batches(spark, base_dir, run)
+    parts = _vendor_batches(spark, *_exports(spark, base_dir), vendors, run)
     start = _stored(spark, base_dir) if history is None else history
     merged = ingest.merge_batches(start, **{v: parts[v] for v in vendors})
     return _write_and_read(spark, merged.select(*columns), columns, output_dir or f"{run}/history")
@@ -146,3 +146,22 @@ def consolidate_device_histories(spark: SparkSession, base_dir: str, output_dir=
     the job again on its own output changes nothing).
     """
     return _ingest(spark, base_dir, output_dir, ["mcci", "purpleair", "awair"], READING_COLUMNS, history)
+
+
+def ingest_export_folders(spark: SparkSession, base_dir: str, output_dir: str, vendors=VENDOR_FOLDERS) -> DataFrame:
+    """Bring the history at ``output_dir`` up to date from folders of CSV exports, in place.
+
+    ``base_dir`` holds one folder of files per vendor.  Multi-device readings
+    are appended where their (device, time) is not stored yet; the outdoor
+    sensor and the exported room monitors are rebuilt from their exports.  Files
+    of all other devices are left alone, and a history that does not exist yet
+    is made.  Running the job again changes no row.
+    """
+    parts = _vendor_batches(spark, *read_export_folders(spark, base_dir, vendors), vendors, new_run_dir(spark, "ingest"))
+    create_history(spark, output_dir)
+    rebuilt = ingest.merge_batches(parts["purpleair"], awair=parts["awair"])
+    merged = parts["mcci"].join(rebuilt.select("device").distinct(), "device", "left_anti")
+    new = merged.join(keys_near(read_history(spark, output_dir), merged), ingest.KEYS, "left_anti")
+    write_history(new, output_dir, mode="append")
+    write_history(rebuilt, output_dir)
+    return read_history(spark, output_dir)

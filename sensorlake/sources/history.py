@@ -47,10 +47,53 @@ def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_history(spark: SparkSession, path: str, columns=READING_COLUMNS) -> DataFrame:
-    """Read a history written by :func:`write_history` with its explicit schema."""
+    """Read a history written by :func:`write_history` with its explicit schema.
+
+    An empty device id has no folder name of its own: it is stored in the
+    default folder, which would read back as null.
+    """
     use_utc(spark)
     schema = history_schema(columns)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+    device = F.coalesce("device", F.lit("")).alias("device")
+    return stored.select(*[device if c == "device" else c for c in schema.fieldNames()])
+
+
+def create_history(spark: SparkSession, path: str, columns=READING_COLUMNS) -> None:
+    """Make an empty history at ``path``; one that is there already stays as it is."""
+    spark.createDataFrame([], history_schema(columns)).write.mode("append").partitionBy("device").parquet(path)
+
+
+def keys_near(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored (device, time) keys that rows of a batch could repeat.
+
+    The batch should be persisted or stored, as its bounds are read first.  They become
+    constant filters on the store: device folders outside them are never listed
+    for reading, and files in time order are skipped by their statistics.  The
+    same bounds on the batch's device list let Spark prune the folders between
+    them to the devices that the batch holds.
+    """
+    time = F.unix_micros("time")
+    bounds = batch.agg(F.min("device").alias("first"), F.max("device").alias("last"), F.min(time).alias("start"), F.max(time).alias("end")).first()
+    instant = lambda micros: F.timestamp_micros(F.lit(micros).cast("long"))
+    of_devices = F.col("device").between(F.lit(bounds["first"]), F.lit(bounds["last"]))
+    in_span = F.col("time").between(instant(bounds["start"]), instant(bounds["end"]))
+    devices = batch.select("device").where(of_devices).distinct()
+    return history.select("device", "time").where(of_devices & in_span).join(devices, "device", "left_semi")
+
+
+def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Append the batch's rows whose (device, time) the history at ``path`` does not hold yet.
+
+    The batch must be unique on its keys.  Stored rows never change, and the
+    append is committed as one, so a repeated batch adds nothing twice.
+    """
+    batch = batch.persist()
+    try:
+        new = batch.join(keys_near(read_history(spark, path), batch), ["device", "time"], "left_anti")
+        new.sortWithinPartitions("device", "time").write.mode("append").partitionBy("device").parquet(path)
+    finally:
+        batch.unpersist()
 
 
 def load_device(history: DataFrame, device: str) -> DataFrame:

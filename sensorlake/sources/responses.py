@@ -2,7 +2,7 @@
 
 A reply body is ``{"results": [{"series": [{"name", "tags", "columns",
 "values"}]}]}``, possibly with a top-level or result-level ``error``.  Bodies
-are parsed with ``from_json`` against that schema; values are read as text so
+that are valid JSON are parsed with ``from_json`` against that schema; values are read as text so
 numbers, strings and nulls all survive, and each series is read by its own
 column list.  Only the first result of a reply is used, as the server sends
 one result per statement and the extraction sends one statement.
@@ -21,17 +21,19 @@ REPLY_SCHEMA = (
     "error string, "
     "results array<struct<statement_id: bigint, error: string, "
     "series: array<struct<name: string, tags: map<string, string>, "
-    "columns: array<string>, values: array<array<string>>>>>>, "
-    "_corrupt_record string"
+    "columns: array<string>, values: array<array<string>>>>>>"
 )
 
 
 def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``reply`` (the parsed body) and ``unreadable`` (not a JSON object)."""
-    parsed = F.from_json(F.col(body_col), REPLY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return replies.withColumn("reply", parsed).withColumn(
-        "unreadable", F.col("reply").isNull() | F.col("reply._corrupt_record").isNotNull()
-    )
+    """Add ``unreadable`` (not valid JSON) and ``reply`` (the parsed body, null if unreadable).
+
+    ``from_json`` ignores text after the first value, so validity is judged
+    apart: put into brackets, a valid body is an array of exactly one value.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]"))), "$", "array<variant>")
+    judged = replies.withColumn("unreadable", F.coalesce(F.size(values) != 1, F.lit(True)))
+    return judged.withColumn("reply", F.when(~F.col("unreadable"), F.from_json(F.col(body_col), REPLY_SCHEMA)))
 
 
 def _first_result() -> Column:

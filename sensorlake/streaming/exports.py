@@ -6,10 +6,9 @@ Every micro-batch is parsed and normalised exactly like the batch ingest,
 reduced to the first row per (device, time) by arrival (modification time,
 then path, then line), and merged insert-only into the history store.
 
-Only the stored keys of the batch's devices are read: the semi-join on the
-partition column lets Spark prune the other devices' folders.  A micro-batch
-is bounded by the files that arrived, so its new rows are appended sorted
-within each task, without a further shuffle.
+Only the stored keys of the batch's devices and time span are read.  A
+micro-batch is bounded by the files that arrived, so its new rows are appended
+sorted within each task, without a further shuffle.
 
 A replayed micro-batch is harmless: rows whose (device, time) is already
 stored are never added again, and each append is committed atomically by the
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.dedup import first_per_key
 from sensorlake.schema import READING_COLUMNS
 from sensorlake.sources.exports import accepted_readings
-from sensorlake.sources.history import history_schema, read_history
+from sensorlake.sources.history import append_new
 
 ARRIVAL_ORDER = ["modified_at", "path", "line_no"]
 
@@ -56,14 +55,7 @@ def merge_arrivals(spark: SparkSession, batch: DataFrame, history_dir: str) -> N
     files = batch.select("path", "folder", "header", "modified_at").distinct()
     lines = batch.select("path", "line_no", "line")
     readings = accepted_readings(files, lines, ["mcci"])
-    firsts = first_per_key(readings, ["device", "time"], ARRIVAL_ORDER).select(*READING_COLUMNS).persist()
-    try:
-        devices = firsts.select("device").distinct()
-        stored = read_history(spark, history_dir).select("device", "time").join(devices, "device", "left_semi")
-        new = firsts.join(stored, ["device", "time"], "left_anti")
-        new.sortWithinPartitions("device", "time").write.mode("append").partitionBy("device").parquet(history_dir)
-    finally:
-        firsts.unpersist()
+    append_new(spark, first_per_key(readings, ["device", "time"], ARRIVAL_ORDER).select(*READING_COLUMNS), history_dir)
 
 
 def start_mcci_ingest(
@@ -77,10 +69,6 @@ def start_mcci_ingest(
     return writer.start()
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], history_schema())
-
-
 def with_mcci_columns(history: DataFrame) -> DataFrame:
     """The history with every column the multi-device exports carry (absent ones null)."""
     have = set(history.columns)

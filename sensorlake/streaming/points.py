@@ -20,7 +20,7 @@ from sensorlake.functions.times import bucket_start
 from sensorlake.operators.dedup import first_per_key
 from sensorlake.operators.points import points_as_readings
 from sensorlake.schema import FIELDS
-from sensorlake.sources.history import read_history
+from sensorlake.sources.history import append_new
 from sensorlake.streaming.exports import with_mcci_columns
 from sensorlake.streaming.tables import log_writer, read_table
 
@@ -120,7 +120,8 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     """Append the micro-batch's first arrivals whose (device, time) is not stored yet.
 
     The stored table is the memory of keys seen: it is partitioned by the UTC
-    month of ``time``, and only the months the batch touches are read.  Keys are
+    month of ``time``, and only the months the batch touches are read (their
+    list is as long as the calendar, so it goes into the filter).  Keys are
     remembered without expiry at no cost in streaming state, and a replayed
     batch appends nothing twice.
     """
@@ -130,9 +131,9 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
         .persist()
     )
     try:
-        months = firsts.select("month").distinct()
+        months = [row.month for row in firsts.select("month").distinct().collect()]
         stored = spark.read.schema(_dedup_schema()).parquet(table_dir).select("device", "time", "month")
-        seen = stored.join(months, "month", "left_semi")
+        seen = stored.where(F.col("month").isin(months))
         new = firsts.join(seen, ["device", "time", "month"], "left_anti")
         new.sortWithinPartitions("month", "device", "time").write.mode("append").partitionBy("month").parquet(table_dir)
     finally:
@@ -182,19 +183,10 @@ def start_hourly_means_watermark(
 def merge_points_batch(spark: SparkSession, batch: DataFrame, history_dir: str) -> None:
     """Insert one micro-batch of points into the history at ``history_dir``; stored keys never change.
 
-    Per (device, time) the batch keeps the copy received first; only the
-    stored keys of the batch's devices are read (partition pruning on the
-    device folders), and the append is committed atomically, so a replayed
-    batch inserts nothing twice.
+    Per (device, time) the batch keeps the copy received first.
     """
-    firsts = with_mcci_columns(first_per_key(points_as_readings(batch), ["device", "time"], ["received_at"])).persist()
-    try:
-        devices = firsts.select("device").distinct()
-        stored = read_history(spark, history_dir).select("device", "time").join(devices, "device", "left_semi")
-        new = firsts.join(stored, ["device", "time"], "left_anti")
-        new.sortWithinPartitions("device", "time").write.mode("append").partitionBy("device").parquet(history_dir)
-    finally:
-        firsts.unpersist()
+    firsts = first_per_key(points_as_readings(batch), ["device", "time"], ["received_at"])
+    append_new(spark, with_mcci_columns(firsts), history_dir)
 
 
 def start_points_into_history(points: DataFrame, history_dir: str, checkpoint_dir: str, available_now=True) -> StreamingQuery:

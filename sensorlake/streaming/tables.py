@@ -49,7 +49,12 @@ def read_table(spark: SparkSession, path: str, keys: Sequence[str], schema=None)
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> DataFrame:
-    """Write the current table to ``target`` as one snapshot and return it."""
-    table = read_table(spark, path, keys)
-    table.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Write a change log with only the newest row of every key to ``target`` and return its table.
+
+    Rows keep the batch that wrote them, so a stopped stream can go on with
+    ``target`` and its old checkpoint, even if it repeats its last batch.
+    """
+    log = spark.read.parquet(path)
+    latest = latest_rows(log.withColumn("_written", F.col(BATCH)), keys).withColumnRenamed("_written", BATCH)
+    latest.repartition(BATCH, *keys).sortWithinPartitions(BATCH).write.partitionBy(BATCH).parquet(target)
+    return read_table(spark, target, keys)

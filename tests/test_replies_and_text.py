@@ -55,10 +55,7 @@ def test_check_query_responses(spark, data_root, scale):
     for path, body in _bodies(base):
         try:
             reply = json.loads(body)
-            ok = isinstance(reply, dict)
         except ValueError:
-            ok = False
-        if not ok:
             want.append((path, "error", "unreadable", 0, 0))
             continue
         first = (reply.get("results") or [{}])[0] or {}
