@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import WORD, text_or_empty, written
 
-#: Blocks that a source is cut into.  The block table is small and is the only thing sorted as one.
+#: Blocks that a source is cut into at least.  The block table is small and is the only thing sorted as one.
 BLOCKS = 256
+#: A block is one task's work, so there are enough of them that none holds many more rows than this.
+BLOCK_ROWS = 1 << 16
 
 
 def source_targets(sizes: DataFrame, weights: list[int], most_repeats: int) -> DataFrame:
@@ -67,10 +69,11 @@ def draw(docs: DataFrame, carry: list[str], weights: list[int], most_repeats: in
     result depends only on the rows and the seed.
     """
     body = text_or_empty()
+    n_blocks = max(BLOCKS, docs.count() // BLOCK_ROWS)
     order = F.xxhash64(F.lit(seed), "doc_id", body)
     table = docs.select(F.struct(*(F.col(c) for c in carry)).alias("doc"), F.col("source").alias("source"),
                         F.regexp_count(body, F.lit(WORD)).cast("long").alias("size"), order.alias("order"))
-    table = table.withColumn("block", F.pmod("order", F.lit(BLOCKS)))
+    table = table.withColumn("block", F.pmod("order", F.lit(n_blocks)))
     blocks = written(table.groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
     permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "block"), "block")
