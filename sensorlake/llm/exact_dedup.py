@@ -47,9 +47,9 @@ def _judged(docs: DataFrame) -> DataFrame:
     bodies = docs.select(text_or_empty().alias("body"), F.xxhash64(text_or_empty()).alias("fingerprint"))
     equal = bodies.join(repeated, "fingerprint").groupBy("fingerprint", "body").agg(F.count("*").alias("n")).where("n > 1")
     equal = written(equal.select(F.sha2("body", 256).alias("text_sha256")), "equal-texts")
-    groups = table.join(equal, "text_sha256").groupBy("text_sha256").agg(
-        F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("size"))
-    found = table.join(written(groups, "copy-groups"), "text_sha256", "left")
+    # Grouped before the join, so that a large group of copies is added up where its rows are.
+    groups = table.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("size"))
+    found = table.join(written(groups.join(equal, "text_sha256"), "copy-groups"), "text_sha256", "left")
     return found.select(
         "doc_id", "row", "text_sha256",
         F.when(F.col("top").isNull(), F.col("doc_id")).otherwise(F.col("top.doc_id")).alias("keep_id"),
