@@ -11,6 +11,8 @@ arrays, and each can still be read without its neighbours.  A token folder holds
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -21,6 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sensorlake.llm.tables import text_or_empty, written
 from sensorlake.llm.tokenizers_batch import GROUP_BYTES, Pieces, by_bytes, load_tokenizer
@@ -31,12 +34,54 @@ PACK_BYTES = 1 << 20
 PACKS = "part int, pack int, dictionary string, n_ids long, frames binary, index array<struct<doc_id:long,offset:int,length:int,n_tokens:long>>"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}H", *ids)
+
+
+class Words(Pieces):
+    """Stored ids of words.
+
+    A word of Latin letters, with or without marks after it, goes straight to the vocabulary's
+    merges.  What normalising makes of each letter is asked from the tokenizer once; this shortcut
+    is off if the tokenizer does not keep runs of letters whole and apart from marks.
+    """
+
+    #: Letters below this one never combine with their neighbours.
+    FIRST_COMBINING = 0x300
+    MARKS = ".,;:!?"
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer, lambda encoding: _packed(encoding.ids), bytes.decode)
+
+        def parts(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if tokenizer.pre_tokenizer else [normal]
+
+        found = {letter: parts(letter) for letter in map(chr, range(self.FIRST_COMBINING)) if letter.isalpha()}
+        letters = {letter: own[0] for letter, own in found.items() if len(own) == 1}
+        every = "".join(letters)
+        whole = parts(every + self.MARKS) == ["".join(letters.values()), self.MARKS]
+        self.normal = str.maketrans(letters)
+        self.plain = re.compile(f"([{every}]+)([{self.MARKS}]*)" if whole else "(?!)")
+
+    def encode(self, pieces: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        merged, others = self.tokenizer.model.tokenize, set()
+        for word in pieces:
+            if match := self.plain.fullmatch(word.decode()):
+                letters, marks = match.groups()
+                tokens = merged(letters.translate(self.normal)) + (merged(marks) if marks else [])
+                yield word, _packed([token.id for token in tokens])
+            else:
+                others.add(word)
+        yield from super().encode(others)
+
+
 @lru_cache(maxsize=2)
-def _ids(definition: str) -> Pieces:
+def _ids(definition: str) -> Words:
     tokenizer = load_tokenizer(definition)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids of this vocabulary need more than two bytes")
-    return Pieces(tokenizer, lambda encoding: np.array(encoding.ids, STORED).tobytes(), bytes.decode)
+    return Words(tokenizer)
 
 
 def encode_words(definition: str, texts: list[bytes], end_id: int) -> Iterator[bytes]:
