@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sensorlake.llm.chunks import Cache
 from sensorlake.llm.tables import text_or_empty, written
-from sensorlake.llm.tokenizers_batch import GROUP_BYTES, Pieces, by_bytes, load_tokenizer
+from sensorlake.llm.tokenizers_batch import by_bytes, load_tokenizer
 
 #: Ids are stored in two bytes; the tokenizer's vocabulary must fit.
 STORED = np.dtype("<u2")
@@ -34,12 +36,8 @@ PACK_BYTES = 1 << 20
 PACKS = "part int, pack int, dictionary string, n_ids long, frames binary, index array<struct<doc_id:long,offset:int,length:int,n_tokens:long>>"
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}H", *ids)
-
-
-class Words(Pieces):
-    """Stored ids of words.
+class WordIds:
+    """Stored ids of one word.
 
     A word of Latin letters, with or without marks after it, goes straight to the vocabulary's
     merges.  What normalising makes of each letter is asked from the tokenizer once; this shortcut
@@ -48,11 +46,9 @@ class Words(Pieces):
 
     #: Letters below this one never combine with their neighbours.
     FIRST_COMBINING = 0x300
-    MARKS = ".,;:!?"
+    MARKS = punctuation.replace("'", "")  # contractions begin with an apostrophe
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer, lambda encoding: _packed(encoding.ids), bytes.decode)
-
         def parts(text: str) -> list[str]:
             normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
             return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if tokenizer.pre_tokenizer else [normal]
@@ -61,37 +57,34 @@ class Words(Pieces):
         letters = {letter: own[0] for letter, own in found.items() if len(own) == 1}
         every = "".join(letters)
         whole = parts(every + self.MARKS) == ["".join(letters.values()), self.MARKS]
+        self.tokenizer, self.merged = tokenizer, tokenizer.model.tokenize
         self.normal = str.maketrans(letters)
-        self.plain = re.compile(f"([{every}]+)([{self.MARKS}]*)" if whole else "(?!)")
+        self.plain = re.compile(f"([{every}]+)([{re.escape(self.MARKS)}]*)" if whole else "(?!)").fullmatch
 
-    def encode(self, pieces: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        merged, others = self.tokenizer.model.tokenize, set()
-        for word in pieces:
-            if match := self.plain.fullmatch(word.decode()):
-                letters, marks = match.groups()
-                tokens = merged(letters.translate(self.normal)) + (merged(marks) if marks else [])
-                yield word, _packed([token.id for token in tokens])
-            else:
-                others.add(word)
-        yield from super().encode(others)
+    def __call__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if match := self.plain(text):
+            letters, marks = match.groups()
+            tokens = self.merged(letters.translate(self.normal)) + (self.merged(marks) if marks else [])
+            ids = [token.id for token in tokens]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}H", *ids)
 
 
 @lru_cache(maxsize=2)
-def _ids(definition: str) -> Words:
+def _ids(definition: str) -> Cache:
     tokenizer = load_tokenizer(definition)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids of this vocabulary need more than two bytes")
-    return Words(tokenizer)
+    return Cache(WordIds(tokenizer), limit=800_000)
 
 
 def encode_words(definition: str, texts: list[bytes], end_id: int) -> Iterator[bytes]:
     """Stored ids of every text and the end id, for tokenizers that treat white space as a border only."""
     ids, end = _ids(definition), np.array([end_id], STORED).tobytes()
-    for group in by_bytes(texts, len, GROUP_BYTES):
-        words = [text.split() for text in group]
-        found = ids.look_up(chain.from_iterable(words))
-        for own in words:
-            yield b"".join(map(found.__getitem__, own)) + end
+    for text in texts:
+        yield b"".join(ids.of(text.split())) + end
 
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, documents: int = 1000, characters: int = 8000, size: int = 1 << 16) -> bytes:
