@@ -27,8 +27,8 @@ def repeated_fingerprints(prints: DataFrame) -> DataFrame:
     prefix_bits = max(0, (prints.count() // FILTER_SIZE).bit_length())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = quotient_filter.build(batch.column(0).to_numpy().view(np.uint64), prefix_bits)
+        prints = np.concatenate([np.empty(0, np.uint64), *(batch.column(0).to_numpy().view(np.uint64) for batch in batches)])
+        if found := quotient_filter.build(prints, prefix_bits):
             yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.int64()), pa.array([f for _, f in found], pa.binary())], ["prefix", "filter"])
 
     def merge(filters: pa.Table) -> pa.Table:
@@ -45,7 +45,8 @@ def _judged(docs: DataFrame) -> DataFrame:
     table = written(table.select("doc.doc_id", "row", "text_sha256", "fingerprint"), "text-signatures")
     repeated = written(repeated_fingerprints(table), "repeated-fingerprints")
     bodies = docs.select(text_or_empty().alias("body"), F.xxhash64(text_or_empty()).alias("fingerprint"))
-    equal = bodies.join(repeated, "fingerprint").groupBy("fingerprint", "body").agg(F.count("*").alias("n")).where("n > 1")
+    # Grouped by the text alone, so that copies are counted where the join leaves them and only then move.
+    equal = bodies.join(repeated, "fingerprint").groupBy("body").agg(F.count("*").alias("n")).where("n > 1")
     equal = written(equal.select(F.sha2("body", 256).alias("text_sha256")), "equal-texts")
     # Grouped before the join, so that a large group of copies is added up where its rows are.
     groups = table.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("size"))
