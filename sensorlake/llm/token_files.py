@@ -93,8 +93,10 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int, documents: i
     Only compression depends on this sample, never the ids.  Too little text gives an empty
     dictionary, which compresses each document alone.
     """
-    sample = docs.select(F.substring(text_or_empty(), 1, characters).alias("body"), F.xxhash64("doc_id").alias("order"))
-    texts = [row.body.encode() for row in sample.orderBy("order").limit(documents).collect()]
+    # Chosen by id alone, so that no texts travel but those of the sample.
+    chosen = [row.doc_id for row in docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents).collect()]
+    sample = docs.where(F.col("doc_id").isin(chosen)).select(F.substring(text_or_empty(), 1, characters).alias("body"))
+    texts = [row.body.encode() for row in sample.limit(documents).collect()]
     try:
         return zstandard.train_dictionary(size, list(encode_words(definition, texts, end_id))).as_bytes()
     except zstandard.ZstdError:

@@ -57,11 +57,7 @@ class Pieces:
         missing = set(pieces).difference(self.younger)
         known = missing.intersection(self.older)
         self.younger.update(zip(known, map(self.older.__getitem__, known)))
-        self.younger.update(self.encode(missing - known))
-        return self.younger
-
-    def encode(self, pieces: set[Hashable]) -> Iterator[tuple[Hashable, object]]:
-        """Each piece with its result, from the library."""
-        for group in by_bytes(pieces, len, CALL_BYTES):
+        for group in by_bytes(missing - known, len, CALL_BYTES):
             encodings = self.tokenizer.encode_batch_fast(list(map(self.text_of, group)), add_special_tokens=False)
-            yield from zip(group, map(self.result, encodings))
+            self.younger.update(zip(group, map(self.result, encodings)))
+        return self.younger
