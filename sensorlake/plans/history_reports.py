@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import reports
+from sensorlake.operators import exposure, reports
 from sensorlake.operators.filters import filter_local_dates, metric_series as _metric_series
 from sensorlake.schema import LOCAL_TZ, MENU_METRICS, OUTDOOR_DEVICE
 from sensorlake.sources import history as store
@@ -99,6 +99,16 @@ def indoor_outdoor_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.indoor_outdoor_daily(_history(spark, base_dir))
 
 
+def outdoor_influence_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each indoor device's hourly PM2.5 follows the outdoor sensor's, at lags of 0 to 6 hours."""
+    return exposure.outdoor_influence(_history(spark, base_dir))
+
+
+def room_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily air quality per room, following devices as they are moved and renamed."""
+    return exposure.room_daily_report(_history(spark, base_dir), read_table(spark, base_dir, "env_points"))
+
+
 def compare_series(
     spark: SparkSession, base_dir: str, metric="pm_2_5", start="2024-06-01", end="2024-06-30"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.operators import exposure
 from sensorlake.operators import points as pts
 from sensorlake.operators.buckets import bucket_aggregate, bucket_means, drop_empty_buckets, fill_buckets
 from sensorlake.operators.filters import filter_lookback, filter_predicate, filter_utc_range
@@ -150,6 +151,11 @@ def device_outage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return pts.outage_gaps(_points(spark, base_dir))
 
 
+def pm25_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of hours in which a device's mean PM2.5 lies above the Moderate band."""
+    return exposure.pm25_episodes(_points(spark, base_dir))
+
+
 def device_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest reading of every device."""
     return pts.latest_status(_points(spark, base_dir))
