@@ -18,6 +18,9 @@ from sensorlake.functions.times import bucket_start, duration_micros
 
 FILL_METHODS = ("none", "null", "constant", "previous", "linear")
 
+#: Buckets of a gap that are written out at a time.
+BLOCK_BUCKETS = 1 << 14
+
 
 def _agg_item(df: DataFrame, item) -> Column:
     """A select-list item: a bare field means its mean under its own name."""
@@ -77,6 +80,69 @@ def _micros(value: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def fill_gaps(
+    buckets: DataFrame,
+    columns: Sequence[str],
+    start: dt.datetime,
+    end: dt.datetime,
+    width: str | dt.timedelta,
+    method: str,
+    constant: float = 0.0,
+    keys: Sequence[str] = ("device",),
+    time_col: str = "time",
+) -> DataFrame:
+    """Every bucket of ``start <= time < end`` for each group, each column filled by itself.
+
+    ``buckets`` holds at most one row per group and bucket of the range.  Empty values stay null
+    (``null``), take ``constant``, carry the last value forward (``previous``) or lie on the line
+    between their neighbours (``linear``, null at the edges).
+
+    Only rows that exist are put in order.  Each then stands for the buckets up to the next row,
+    which are written out block by block, so buckets may be as fine as one likes.
+    """
+    w = duration_micros(width)
+    lo, hi = _micros(start), _micros(end)
+    if hi <= lo:
+        return buckets.select(*keys, time_col, *columns).where(F.lit(False))
+    first, last = lo - lo % w, (hi - 1) - (hi - 1) % w
+    at = F.unix_micros(F.col(time_col))
+    group = Window.partitionBy(*keys)
+    in_order = group.orderBy(time_col)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = group.orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    valued = {c: F.when(F.col(c).isNotNull(), F.struct(at.alias("at"), F.col(c).alias("value"))) for c in columns}
+    rows = buckets.select(
+        *keys,
+        at.alias("_at"),
+        F.lag(at).over(in_order).isNull().alias("_first"),
+        F.coalesce(F.lead(at).over(in_order), F.lit(last + w)).alias("_next"),
+        *(F.last(valued[c], ignorenulls=True).over(so_far).alias(f"_left_{c}") for c in columns),
+        *(F.last(valued[c], ignorenulls=True).over(later).alias(f"_right_{c}") for c in columns),
+    )
+    # A group's first row also stands for the empty buckets before it.
+    starts = F.when(F.col("_first") & (F.col("_at") > first), F.array(F.lit(first), F.col("_at"))).otherwise(F.array("_at"))
+    spans = rows.withColumn("_from", F.explode(starts))
+    spans = spans.withColumn("_to", F.when(F.col("_from") < F.col("_at"), F.col("_at")).otherwise(F.col("_next")) - w)
+    blocks = spans.withColumn("_block", F.explode(F.sequence("_from", "_to", F.lit(w * BLOCK_BUCKETS))))
+    block_end = F.least(F.col("_block") + w * (BLOCK_BUCKETS - 1), F.col("_to"))
+    grid = blocks.withColumn("_micros", F.explode(F.sequence("_block", block_end, F.lit(w))))
+
+    def value(c: str) -> Column:
+        t, right = F.col("_micros"), F.col(f"_right_{c}")
+        left = F.when(t >= F.col("_at"), F.col(f"_left_{c}"))
+        own = F.when(left["at"] == t, left["value"])
+        if method == "null":
+            return own
+        if method == "constant":
+            return F.coalesce(own, F.lit(float(constant)))
+        if method == "previous":
+            return left["value"]
+        step = (t - left["at"]).cast("double") / (right["at"] - left["at"]).cast("double")
+        return F.coalesce(own, left["value"] + (right["value"] - left["value"]) * step)
+
+    return grid.select(*keys, F.timestamp_micros("_micros").alias(time_col), *(value(c).alias(c) for c in columns))
+
+
 def fill_buckets(
     points: DataFrame,
     field: str,
@@ -91,67 +157,14 @@ def fill_buckets(
 ) -> DataFrame:
     """Bucket means of one field over ``start <= time < end`` with a fill rule.
 
-    * ``none``: buckets without a value are left out;
-    * ``null``: every bucket of the range for every group with a row in the
-      range, empty ones null;
-    * ``constant``: as ``null``, empty buckets take ``constant``;
-    * ``previous``: as ``null``, gaps carry the last value forward;
-    * ``linear``: as ``null``, gaps interpolate between the neighbouring
-      valued buckets; edges stay null.
-
-    Values from outside the range are never used.  The groups of the grid
-    come from the bucket means themselves (a group with a row in the range
-    has a bucket, even if all its values are null), so the points are
-    scanned once.  The grid has
-    (end - start) / width rows per group, so the filling windows stay small
-    however many points a group holds.
+    ``none`` leaves out buckets without a value; for the other rules see :func:`fill_gaps`.
+    Groups are those with a row in the range, and values from outside it are never used.
     """
     if method not in FILL_METHODS:
         raise ValueError(f"unknown fill {method!r}; expected one of {', '.join(FILL_METHODS)}")
-    w = duration_micros(width)
-    lo, hi = _micros(start), _micros(end)
     t = F.col(time_col)
-    in_range = points.where((t >= F.timestamp_micros(F.lit(lo))) & (t < F.timestamp_micros(F.lit(hi))))
-    means = in_range.groupBy(*keys, bucket_start(t, width).alias(time_col)).agg(
-        F.avg(F.col(field)).alias(value_col)
-    )
+    in_range = points.where((t >= F.timestamp_micros(F.lit(_micros(start)))) & (t < F.timestamp_micros(F.lit(_micros(end)))))
+    means = bucket_aggregate(in_range, [F.avg(field).alias(value_col)], width, keys, time_col)
     if method == "none":
         return means.where(F.col(value_col).isNotNull())
-
-    if hi <= lo:
-        return means.where(F.lit(False))
-    first, last = lo - lo % w, (hi - 1) - (hi - 1) % w
-    grid = (
-        means.select(*keys)
-        .distinct()
-        .select(*keys, F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(w))).alias("_micros"))
-        .select(*keys, F.timestamp_micros("_micros").alias(time_col))
-    )
-    # Tags may be null, and a null tag is a group like any other.
-    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"m.{c}")) for c in (*keys, time_col)]
-    values = [F.col(f"m.{c}") for c in means.columns if c not in (*keys, time_col)]
-    filled = grid.alias("g").join(means.alias("m"), same, "left").select("g.*", *values)
-    v = F.col(value_col)
-    if method == "null":
-        return filled
-    if method == "constant":
-        return filled.withColumn(value_col, F.coalesce(v, F.lit(float(constant))))
-
-    forward = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if method == "previous":
-        return filled.withColumn(value_col, F.last(v, ignorenulls=True).over(forward))
-
-    backward = (
-        Window.partitionBy(*keys).orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    valued_at = F.when(v.isNotNull(), F.unix_micros(t))
-    with_neighbours = (
-        filled.withColumn("_v1", F.last(v, ignorenulls=True).over(forward))
-        .withColumn("_b1", F.last(valued_at, ignorenulls=True).over(forward))
-        .withColumn("_v2", F.last(v, ignorenulls=True).over(backward))
-        .withColumn("_b2", F.last(valued_at, ignorenulls=True).over(backward))
-    )
-    b = F.unix_micros(t)
-    step = F.try_divide((b - F.col("_b1")).cast("double"), (F.col("_b2") - F.col("_b1")).cast("double"))
-    interpolated = F.col("_v1") + (F.col("_v2") - F.col("_v1")) * step
-    return with_neighbours.select(*keys, time_col, F.coalesce(v, interpolated).alias(value_col))
+    return fill_gaps(means, [value_col], start, end, width, method, constant, keys, time_col)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import exposure
 from sensorlake.operators import points as pts
-from sensorlake.operators.buckets import bucket_aggregate, bucket_means, drop_empty_buckets, fill_buckets
+from sensorlake.operators.buckets import bucket_aggregate, bucket_means, drop_empty_buckets, fill_buckets, fill_gaps
 from sensorlake.operators.filters import filter_lookback, filter_predicate, filter_utc_range
 from sensorlake.operators.ingest import merge_points
 from sensorlake.schema import FIELDS
@@ -113,16 +113,37 @@ def fill_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fill(spark, base_dir, "linear")
 
 
-def extract_series(spark: SparkSession, points: DataFrame, width="1ms", fields=FIELDS, output_dir=None) -> DataFrame:
-    """Bucket, drop empty buckets, export as CSV and return the exported rows.
+def extract_series(
+    spark: SparkSession, points: DataFrame, width="1ms", items=FIELDS, output_dir=None, tags=("device",), fill="none", start=None, end=None
+) -> DataFrame:
+    """Bucket, fill, export as CSV and return the exported rows.
 
-    The rows are read back from the CSV just written, so the caller sees
-    exactly what was exported and the aggregation runs once.
+    ``items`` are fields or aggregate expressions, as in ``bucket_aggregate``; ``tags`` are the
+    columns to group by.  ``fill`` none leaves out empty buckets; any other rule fills each column
+    by itself over ``start <= time < end``.  The rows are read back from the CSV just written, so
+    the caller sees exactly what was exported and the aggregation runs once.
     """
-    means = drop_empty_buckets(bucket_means(pts.as_device(points), fields, width), fields)
+    buckets = bucket_aggregate(pts.as_device(points), items, width, tags)
+    columns = [c for c in buckets.columns if c not in (*tags, "time")]
+    filled = drop_empty_buckets(buckets, columns) if fill == "none" else fill_gaps(buckets, columns, start, end, width, fill, keys=tags)
     target = output_dir or new_run_dir(spark, "extract")
-    write_points_csv(means.select("device", "time", *fields), target)
-    return read_points_csv(spark, target, fields)
+    write_points_csv(filled.select(*tags, "time", *columns), target)
+    return read_points_csv(spark, target, columns, tags)
+
+
+def extract_filled_expressions(spark: SparkSession, base_dir: str, output_dir=None) -> DataFrame:
+    """Ten-minute means and a scaled PM2.5 per device and display name, gaps interpolated, exported as CSV."""
+    return extract_series(
+        spark,
+        filter_utc_range(_points(spark, base_dir), RANGE_START, RANGE_END),
+        width="10m",
+        items=["mean(pm_2_5) * 2.5 as pm25_scaled", "rh", "temp_c"],
+        output_dir=output_dir,
+        tags=("device", "display_name"),
+        fill="linear",
+        start=dt.datetime.fromisoformat(RANGE_START),
+        end=dt.datetime.fromisoformat(RANGE_END),
+    )
 
 
 def extract_series_range(

@@ -21,22 +21,19 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
 def write_points_csv(df: DataFrame, path: str) -> None:
-    """Write (device, time, fields...) with the server's field names restored."""
-    fields = [c for c in df.columns if c not in ("device", "time")]
-    out = df.select(
-        "device",
-        F.date_format("time", _TIME_FORMAT).alias("time"),
-        *[F.col(c).alias(SNAKE_TO_SERVER.get(c, c)) for c in fields],
-    )
+    """Write tags, time and fields in the given order, with the server's field names restored."""
+    time = F.date_format("time", _TIME_FORMAT).alias("time")
+    out = df.select(*[time if c == "time" else F.col(c).alias(SNAKE_TO_SERVER.get(c, c)) for c in df.columns])
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").csv(path)
 
 
-def read_points_csv(spark: SparkSession, path: str, fields) -> DataFrame:
+def read_points_csv(spark: SparkSession, path: str, fields, tags=("device",)) -> DataFrame:
     """Read an export written by :func:`write_points_csv` back under snake-case names."""
     use_utc(spark)
     schema = T.StructType(
-        [T.StructField("device", T.StringType()), T.StructField("time", T.TimestampType())]
+        [T.StructField(tag, T.StringType()) for tag in tags]
+        + [T.StructField("time", T.TimestampType())]
         + [T.StructField(SNAKE_TO_SERVER.get(f, f), T.DoubleType()) for f in fields]
     )
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("timestampFormat", _TIME_FORMAT).csv(path)
-    return df.select("device", "time", *[F.col(f"`{SNAKE_TO_SERVER.get(f, f)}`").alias(f) for f in fields])
+    return df.select(*tags, "time", *[F.col(f"`{SNAKE_TO_SERVER.get(f, f)}`").alias(f) for f in fields])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import points as pts
 from sensorlake.operators import reports
-from sensorlake.operators.buckets import fill_buckets
+from sensorlake.operators.buckets import BLOCK_BUCKETS, bucket_aggregate, fill_buckets, fill_gaps
 from sensorlake.operators.dedup import first_per_key
 from sensorlake.operators.merge import insert_only, replace_devices
 from sensorlake.sources.history import sequence_numbers
@@ -38,6 +38,25 @@ def test_fill_rules(spark):
         fill_buckets(points, "pm", T0, end, "1h", "sideways")
 
 
+def test_columns_fill_by_themselves_for_groups_with_null_tags(spark):
+    minute = dt.timedelta(minutes=1)
+    rows = [(None, T0, 1.0, None), (None, T0 + minute, None, 5.0), (None, T0 + 2 * minute, 3.0, 7.0), ("a", T0 + minute, None, None)]
+    points = spark.createDataFrame(rows, "tag string, time timestamp, x double, y double")
+    buckets = bucket_aggregate(points, ["x", "mean(y) * 2 as z"], "1m", ["tag"])
+    filled = fill_gaps(buckets, ["x", "z"], T0, T0 + 3 * minute, "1m", "linear", keys=["tag"]).orderBy("tag", "time").collect()
+    assert [(r.tag, r.x, r.z) for r in filled] == [(None, 1.0, None), (None, 2.0, 10.0), (None, 3.0, 14.0)] + 3 * [("a", None, None)]
+
+
+def test_gaps_longer_than_a_block(spark):
+    seconds = 3 * BLOCK_BUCKETS + 5
+    rows = [("d", T0 + dt.timedelta(seconds=7), 7.0), ("d", T0 + dt.timedelta(seconds=seconds - 1), seconds - 1.0)]
+    points = spark.createDataFrame(rows, "device string, time timestamp, pm double")
+    filled = fill_buckets(points, "pm", T0, T0 + dt.timedelta(seconds=seconds), "1s", "linear")
+    second = F.unix_seconds("time") - int(T0.timestamp())
+    right = F.when(second < 7, F.col("value").isNull()).otherwise(F.abs(F.col("value") - second) < 1e-6)
+    assert filled.agg(F.count("*"), F.countDistinct("time"), F.count_if(right)).first() == (seconds,) * 3
+
+
 def test_summary_of_invented_history(spark):
     # Invented history: four readings over two local days, the last one out of range.
     rows = [
