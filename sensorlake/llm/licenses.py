@@ -4,7 +4,9 @@ Texts and license templates are cut into rolling word pairs.  Joining a text's p
 templates' pairs gives points (place in the text, place in the template); points of one copied
 passage lie on one diagonal, where the difference of both places is constant.  Diagonals with
 enough votes are passages.  Words added or left out move the rest of a passage to a neighbouring
-diagonal, so neighbours are merged before a passage is held against the template's length.
+diagonal, so neighbours are merged.  Each merged passage is then verified against its template:
+only different places count, in the template's order, and the words that tell licenses and their
+versions apart must be among them.
 
 Words get numbers from the templates' own vocabulary, and a pair's hash is made of its two numbers.
 That hash is exact: pairs with any other word cannot match and are left out before the join, and
@@ -37,6 +39,9 @@ STATEMENTS = {
     "subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
 
+#: Words that tell licenses or versions apart.  A passage needs those that its statement holds, unbroken.
+DISTINCTIVE = ("apache", "2 0", "mit", "this software", "by nc 4 0", "attribution sharealike", "public domain", "mozilla")
+
 #: Letters and digits, lower-cased; all other ASCII characters separate words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -80,6 +85,46 @@ def scan(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return written(scanned.select("doc_id", "row", "found.*"), "license-points")
 
 
+def needed_pairs(statement: str) -> list[list[int]]:
+    """For each distinctive phrase of a statement, the sets of pairs (as bits) of which one must be there."""
+    words = statement.split()
+    needed = []
+    for phrase in map(str.split, DISTINCTIVE):
+        places = [i for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+        if len(phrase) > 1:
+            options = [sum(1 << i + k for k in range(len(phrase) - 1)) for i in places]
+        else:  # either pair that holds the word
+            options = [1 << pair for i in places for pair in (i - 1, i) if 0 <= pair < len(words) - 1]
+        if options:
+            needed.append(options)
+    return needed
+
+
+def verified(points: list[tuple[int, int]], n_pairs: int, needed: list[list[int]], drift: int) -> int:
+    """Most template places that points (place in the text, place in the template) hit in order.
+
+    From one point to the next the diagonal moves by ``drift`` at most.  0 if needed pairs are missing.
+    """
+    points = sorted(points)
+    distinctive = 0
+    for option in chain.from_iterable(needed):
+        distinctive |= option
+    worth = lambda hit: hit.bit_count() + n_pairs * (hit & distinctive).bit_count()
+    hits, most = [], 0
+    for i, (at, place) in enumerate(points):
+        before = 0
+        for j in range(i - 1, -1, -1):
+            earlier, lower = points[j]
+            if at - earlier >= n_pairs + drift:
+                break
+            if earlier < at and lower < place and abs(at - place - earlier + lower) <= drift:
+                before = max(before, hits[j], key=worth)
+        hits.append(before | 1 << place)
+        if all(any(hits[i] & option == option for option in options) for options in needed):
+            most = max(most, hits[i].bit_count())
+    return most
+
+
 def passages(scanned: DataFrame, vocabulary: Vocabulary, phrases: dict[str, str], statements: dict[str, str], drift: int, coverage: float) -> DataFrame:
     """(row, label, is_phrase, start, score) of every license passage."""
     points = [
@@ -89,15 +134,25 @@ def passages(scanned: DataFrame, vocabulary: Vocabulary, phrases: dict[str, str]
     templates = scanned.sparkSession.createDataFrame(points, "template int, is_phrase boolean, label string, n_pairs int, place long, pair long")
     spots = scanned.select("row", F.explode("pairs").alias("point")).select("row", "point.*")
     votes = spots.join(F.broadcast(templates), "pair")  # one row for each pair of the fixed templates
-    diagonals = votes.groupBy("row", "template", "is_phrase", "label", "n_pairs", (F.col("at") - F.col("place")).alias("start")).agg(F.count("*").alias("votes"))
+    diagonals = votes.groupBy("row", "template", "is_phrase", "label", "n_pairs", (F.col("at") - F.col("place")).alias("start")).agg(F.collect_list("place").alias("places"))
 
-    phrase = diagonals.where("is_phrase and votes = n_pairs").select("row", "label", "is_phrase", "start", F.lit(1.0).alias("score"))
+    phrase = diagonals.where("is_phrase and size(places) = n_pairs").select("row", "label", "is_phrase", "start", F.lit(1.0).alias("score"))
     near = Window.partitionBy("row", "template").orderBy("start")
     begins = F.coalesce(F.col("start") - F.lag("start").over(near) > drift, F.lit(True)).cast("int")
     merged = diagonals.where("not is_phrase").withColumn("begins", begins).withColumn("passage", F.sum("begins").over(near))
-    merged = merged.groupBy("row", "template", "label", "n_pairs", "passage").agg(F.sum("votes").alias("votes"), F.min("start").alias("start"))
-    score = F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs"))
-    statement = merged.select("row", "label", F.lit(False).alias("is_phrase"), "start", score.alias("score")).where(F.col("score") >= coverage)
+    merged = merged.groupBy("row", "template", "label", "n_pairs", "passage").agg(F.collect_list(F.struct("start", "places")).alias("diagonals"), F.min("start").alias("start"))
+    different = F.size(F.array_distinct(F.flatten("diagonals.places")))
+    candidates = merged.where(different / F.col("n_pairs") >= coverage)
+    needed = [needed_pairs(text) for text in (*phrases, *statements)]
+
+    @F.arrow_udf("long")
+    def places_hit(numbers: pa.Array, lengths: pa.Array, diagonals: pa.Array) -> pa.Array:
+        return pa.array([
+            verified([(d["start"] + place, place) for d in found for place in d["places"]], n_pairs, needed[number], drift)
+            for number, n_pairs, found in zip(numbers.to_pylist(), lengths.to_pylist(), diagonals.to_pylist())], pa.int64())
+
+    score = places_hit("template", "n_pairs", "diagonals") / F.col("n_pairs")
+    statement = candidates.select("row", "label", F.lit(False).alias("is_phrase"), "start", score.alias("score")).where(F.col("score") >= coverage)
     return phrase.union(statement)
 
 
