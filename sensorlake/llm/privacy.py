@@ -16,18 +16,50 @@ from sensorlake.llm.tables import text_or_empty
 
 ROUNDS = 8
 
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+# Each pattern begins with a cheap test, as most places in a text start none of them.
+EMAIL = r"(?:(?<![\p{L}\p{N}._%+-])|\G)[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+
+#: Country codes, and how many digits may follow those with a length of their own.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+NATIONAL_DIGITS = {"1": "10", "7": "10", "31": "9", "32": "8,9", "33": "9", "34": "9", "39": "6,11", "41": "9", "43": "7,13", "44": "9,10", "49": "6,11"}
+#: Ten digits in groups of 3, 3 and 4 after any country code.
+PHONE_334 = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+_DIGIT = r"(?:[ ./()-]{0,2}\d)"
+_LENGTHS = "|".join([*(rf"{code}(?: ?\(0\))?{_DIGIT}{{{n}}}" for code, n in NATIONAL_DIGITS.items()), rf"(?!(?:{'|'.join(NATIONAL_DIGITS)})){COUNTRY}(?: ?\(0\))?{_DIGIT}{{7,12}}"])
+INTERNATIONAL = rf"(?:\+|(?<![\p{{L}}\d.,-])00 ?)(?:{_LENGTHS})(?![\p{{L}}\d])"
+#: North American numbers, numbers with a leading 0 that are no dates, and any number after a word for telephone.
+NATIONAL = "|".join((
+    r"(?<![\p{L}\d.,+-])(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\p{L}\d]|[.-]\d)",
+    rf"(?<![\p{{L}}\d.,:/+-])(?!\d\d?[./-]\d\d?[./-](?:19|20)\d\d(?!\d))\(?0[1-9]{_DIGIT}{{7,10}}(?![\p{{L}}\d]|[ .-]\d)",
+    rf"(?<=(?i:phone|mobile|telefon|tel|tél|téléphone|teléfono|móvil|handy)[.:]?\s{{0,3}})\(?\d{_DIGIT}{{6,11}}(?![\p{{L}}\d])"))
+PHONE = rf"(?=[+(\d])(?:{PHONE_334}|{INTERNATIONAL}|{NATIONAL})"
+#: The part of a number that stays: its country code, or the leading 0 or 1 of a national number.
+PHONE_HEAD = rf"^(?:(?:\+|00 ?){COUNTRY}(?: ?\(0\))?|\(?0|1[ .-])"
+
 CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 #: A value assigned to a name such as token, password or api_key.
-SECRET = r"""(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_-]{8,}"""
-#: An ISO date after a word for birth.
-BIRTH = r"(?<=(?i:born|birth|dob|geboren|naissance|nacimiento)[^\d\n]{0,12})(?:19|20)\d\d-\d\d-\d\d(?!\d)"
-PRIVATE = "|".join((EMAIL, SECRET, BIRTH, PHONE, ADDRESS, CARD))
+SECRET = r"""(?<=[\s=:"'])(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_-]{8,}"""
+#: Month names in English, French, German and Spanish, and short English ones.
+MONTHS = (
+    "january february march april may june july august september october november december "
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre "
+    "januar februar märz april mai juni juli august september oktober november dezember "
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre "
+    "jan feb mar apr may jun jul aug sep oct nov dec").split()
+_MONTH = f"(?iu:{'|'.join(sorted(set(MONTHS), key=len, reverse=True))})"
+#: A date after a word for birth: ISO, numbers with the year last, or with the month's name.
+BIRTH = (rf"(?=\d|(?<!\p{{L}}){_MONTH})" r"(?<=(?iu:born|birth|dob|geboren|geburtsdatum|naissance|née?|nacimiento|nacid[oa])[^\d\n]{0,12})(?:(?:19|20)\d\d-\d\d-\d\d"
+         r"|\d\d?[./-] ?\d\d?[./-] ?(?:(?:19|20)\d\d|\d\d)"
+         rf"|\d\d?(?:st|nd|rd|th|er|\.)? (?:de |of )?{_MONTH}\.?,? (?:de |del )?(?:19|20)\d\d"
+         rf"|{_MONTH}\.? \d\d?(?:st|nd|rd|th)?,? (?:19|20)\d\d)(?!\d)")
+#: What a match is follows from its context, so these kinds have groups.
+PRIVATE = f"{EMAIL}|({SECRET})|({BIRTH})|({PHONE})|{ADDRESS}|{CARD}"
 
 #: Days from 1900-01-01 to 2099-12-31, as a product for the two halves of a date.
 DAY_HALVES = (319, 229)
+#: The same from 1930-01-01 to 2029-12-31, for years of two digits.
+SHORT_DAY_HALVES = (75, 487)
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -74,9 +106,10 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the ten digits after it move."""
+    """The country code or leading 0 stays; the digits after it move."""
     digits = _digits(value)
-    return _fill(value, F.concat(F.left(digits, F.length(digits) - 10), permuted_digits(F.right(digits, F.lit(10)), key + "phone")))
+    head = F.when(value.rlike(f"^(?:{PHONE_334})$"), F.length(digits) - 10).otherwise(F.length(_digits(F.regexp_extract(value, PHONE_HEAD, 0))))
+    return _fill(value, F.concat(F.left(digits, head), permuted_digits(F.right(digits, F.length(digits) - head), key + "phone")))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -86,11 +119,41 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, dotted).otherwise(value)
 
 
-def _birth(value: Column, key: str) -> Column:
-    first, (m, n) = F.lit("1900-01-01").cast("date"), DAY_HALVES
-    day = F.datediff(F.try_to_date(value), first)
+def _moved_day(date: Column, first: str, halves: tuple[int, int], key: str) -> Column:
+    start, (m, n) = F.lit(first).cast("date"), halves
+    day = F.datediff(date, start)
     moved = permuted(F.floor(day / n), day % n, F.lit(m), F.lit(n), key + "birth")
-    return F.coalesce(F.transform(F.array(moved), lambda s: F.date_add(first, (s["a"] * n + s["b"]).cast("int")).cast("string"))[0], value)
+    return F.transform(F.array(moved), lambda s: F.date_add(start, (s["a"] * n + s["b"]).cast("int")))[0]
+
+
+def _birth(value: Column, key: str) -> Column:
+    """Another date in the same form.  Of two numbers the day is first, unless the second cannot be a month."""
+    numbers, between = F.regexp_extract_all(value, F.lit(r"\d+"), F.lit(0)), F.split(value, r"\d+", -1)
+    name = F.regexp_extract(value, r"\p{L}{3,}", 0)
+    months = F.array(*map(F.lit, MONTHS))
+    known = F.array_position(months, F.lower(name)).cast("int") - 1
+    iso, named = value.rlike(r"^\d{4}"), name != ""
+    number = lambda i: F.get(numbers, F.lit(i)).cast("int")
+    month_first = ~named & (number(1) > 12)
+    last = F.element_at(numbers, -1)
+    short = ~iso & (F.length(last) == 2)
+    year = F.when(short, F.concat(F.when(last.cast("int") < 30, "20").otherwise("19"), last)).otherwise(last)
+    month = F.when(named, known % 12 + 1).when(month_first, number(0)).otherwise(number(1))
+    day = F.when(month_first, number(1)).otherwise(number(0))
+    date = F.try_to_date(F.when(iso, value).otherwise(F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0"))))
+    new = F.when(short, _moved_day(date, "1930-01-01", SHORT_DAY_HALVES, key)).otherwise(_moved_day(date, "1900-01-01", DAY_HALVES, key))
+
+    def rewritten(to: Column) -> Column:
+        padded = lambda part, i: F.lpad(part.cast("string"), F.greatest(F.length(F.get(numbers, F.lit(i))), F.length(part.cast("string"))), F.lit("0"))
+        new_year = F.right(F.year(to).cast("string"), F.length(last))
+        new_name = F.get(months, F.floor(known / 12).cast("int") * 12 + F.month(to) - 1)
+        new_name = F.when(F.lower(name) == name, new_name).otherwise(F.initcap(new_name))
+        by_name = F.concat(F.replace(between[0], name, new_name), padded(F.day(to), 0), F.replace(F.get(between, F.lit(1)), name, new_name), new_year)
+        first, second = F.when(month_first, F.month(to)).otherwise(F.day(to)), F.when(month_first, F.day(to)).otherwise(F.month(to))
+        by_number = F.concat(padded(first, 0), F.get(between, F.lit(1)), padded(second, 1), F.get(between, F.lit(2)), new_year)
+        return F.when(iso, to.cast("string")).when(named, by_name).otherwise(by_number)
+
+    return F.coalesce(F.transform(F.array(new), rewritten)[0], value)
 
 
 def _hashed(value: Column, key: str) -> Column:
@@ -98,17 +161,18 @@ def _hashed(value: Column, key: str) -> Column:
     return F.rpad(F.lit(""), F.length(value), F.sha2(F.concat(F.lit(key), value), 256))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PRIVATE``; values that are not valid stay as they are."""
+def pseudonym(value: Column, kind: Column, key: str) -> Column:
+    """The pseudonym of one match of ``PRIVATE``; values that are not valid stay as they are.
+
+    ``kind`` is the number of the group that matched, 0 for the kinds without one.
+    """
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(is_a(EMAIL), F.concat(_hashed(F.lower(name), key + "email"), F.lit("@"), host))
-            .when(is_a(r"\d{4}-\d\d-\d\d"), _birth(value, key))
-            .when(is_a(PHONE), _phone(value, key))
-            .when(is_a(ADDRESS), _address(value, key))
-            .when(is_a(CARD) & (luhn_sum(_digits(value)) % 10 == 0), _card(value, key))
-            .when(is_a(r"\d[\d -]*") & (F.length(_digits(value)) >= 13), value)
-            .otherwise(_hashed(value, key + "secret")))
+    return (F.when((kind == 1) & ~value.rlike(r"^\d{13,}$"), _hashed(value, key + "secret"))
+            .when(kind == 2, _birth(value, key))
+            .when(kind == 3, _phone(value, key))
+            .when(value.contains("@"), F.concat(_hashed(F.lower(name), key + "email"), F.lit("@"), host))
+            .when(value.contains("."), _address(value, key))
+            .otherwise(_card(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -119,7 +183,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     table = docs.select("doc_id", text_or_empty().alias("body"))
     table = table.withColumn("found", F.when(F.col("body").rlike(r"[\d@=:]"), F.regexp_extract_all("body", F.lit(PRIVATE), F.lit(0))))
-    table = table.withColumn("new", F.transform("found", lambda value: pseudonym(value, key)))
+    groups = [F.regexp_extract_all("body", F.lit(PRIVATE), F.lit(group)) for group in (1, 2, 3)]
+    table = table.withColumn("groups", F.when(F.size("found") > 0, F.arrays_zip("found", *(g.alias(f"g{i}") for i, g in enumerate(groups, 1)))))
+    kind = lambda m: F.when(m["g1"] != "", 1).when(m["g2"] != "", 2).when(m["g3"] != "", 3).otherwise(0)
+    table = table.withColumn("new", F.transform("groups", lambda m: pseudonym(m["found"], kind(m), key)))
     between = F.split("body", PRIVATE, -1)
     woven = F.array_join(F.flatten(F.zip_with(between, F.col("new"), lambda text, value: F.array(text, F.coalesce(value, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with("found", "new", lambda old, new: old != new), lambda x: x))
