@@ -167,7 +167,7 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     ``kind`` is the number of the group that matched, 0 for the kinds without one.
     """
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return (F.when((kind == 1) & ~value.rlike(r"^\d{13,}$"), _hashed(value, key + "secret"))
+    return (F.when(kind == 1, _hashed(value, key + "secret"))
             .when(kind == 2, _birth(value, key))
             .when(kind == 3, _phone(value, key))
             .when(value.contains("@"), F.concat(_hashed(F.lower(name), key + "email"), F.lit("@"), host))
