@@ -4,7 +4,8 @@ Card numbers, phone numbers, network addresses and dates of birth are checked fo
 then moved to another valid value of the same format by a keyed permutation, a Feistel network
 over the value's two halves.  A permutation never maps two values to one, and the key is the same
 for all documents, so equal values stay linked and different ones stay apart.  E-mail names and
-secrets, which have no number format, are replaced by a keyed hash of the same shape.
+secrets, which have no number format, are replaced by a keyed hash: of 16 digits for names, so that
+short names stay apart too, and of the same length for secrets.
 """
 
 from __future__ import annotations
@@ -170,7 +171,7 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     return (F.when(kind == 1, _hashed(value, key + "secret"))
             .when(kind == 2, _birth(value, key))
             .when(kind == 3, _phone(value, key))
-            .when(value.contains("@"), F.concat(_hashed(F.lower(name), key + "email"), F.lit("@"), host))
+            .when(value.contains("@"), F.concat(F.left(F.sha2(F.concat(F.lit(key + "email"), F.lower(name)), 256), F.lit(16)), F.lit("@"), host))
             .when(value.contains("."), _address(value, key))
             .otherwise(_card(value, key)))
 
