@@ -1,7 +1,7 @@
-"""Removing passages that repeat anywhere in a corpus, with prefix-partitioned suffix trees.
+"""Removing passages that repeat anywhere in a corpus, by sorting suffixes in groups of equal prefix.
 
 Every run of ``WINDOW`` words starts a suffix.  Two equal runs are two leaves below one node of
-the corpus's suffix tree, at a depth of ``WINDOW`` words or more.  The tree is never built whole:
+the corpus's suffix tree, at a depth of ``WINDOW`` words or more.  The tree is never built:
 
 1. Each window picks the least hash among its ``PREFIX``-word runs.  The choice depends on the
    window's words alone, so equal windows pick equal prefixes, and neighbouring windows mostly
