@@ -25,15 +25,28 @@ REPLY_SCHEMA = (
 )
 
 
-def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
+#: What tells an error: the same reply without its points.
+ERROR_SCHEMA = "error string, results array<struct<error: string>>"
+
+
+def parse_replies(replies: DataFrame, body_col: str = "body", schema: str = REPLY_SCHEMA) -> DataFrame:
     """Add ``unreadable`` (not valid JSON) and ``reply`` (the parsed body, null if unreadable).
 
     ``from_json`` ignores text after the first value, so validity is judged
-    apart: put into brackets, a valid body is an array of exactly one value.
+    apart, by counting: a valid body makes an array of one value when put into
+    brackets, and of two together with a zero.  Counting keeps nothing of the
+    body, so replies of any size and with repeated names pass.
     """
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]"))), "$", "array<variant>")
-    judged = replies.withColumn("unreadable", F.coalesce(F.size(values) != 1, F.lit(True)))
-    return judged.withColumn("reply", F.when(~F.col("unreadable"), F.from_json(F.col(body_col), REPLY_SCHEMA)))
+    body = F.col(body_col)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    with_zero = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    judged = replies.withColumn("unreadable", ~F.coalesce(alone & with_zero, F.lit(False)))
+    return judged.withColumn("reply", F.when(~F.col("unreadable"), F.from_json(body, schema)))
+
+
+def _error() -> Column:
+    """Error text of a parsed reply: its own, else its first result's; null if it carries none."""
+    return F.when(F.col("unreadable"), F.lit("unreadable")).otherwise(F.coalesce(F.col("reply.error"), _first_result()["error"]))
 
 
 def _first_result() -> Column:
@@ -48,10 +61,7 @@ def reply_status(replies: DataFrame) -> DataFrame:
     n_points = F.aggregate(
         series, F.lit(0).cast("bigint"), lambda acc, s: acc + F.coalesce(F.size(s["values"]), F.lit(0)).cast("bigint")
     )
-    error = (
-        F.when(F.col("unreadable"), F.lit("unreadable"))
-        .otherwise(F.coalesce(F.col("reply.error"), first["error"]))
-    )
+    error = _error()
     status = (
         F.when(error.isNotNull(), F.lit("error"))
         .when(n_points == 0, F.lit("empty"))
@@ -68,7 +78,7 @@ def reply_status(replies: DataFrame) -> DataFrame:
 
 def reply_errors(replies: DataFrame) -> DataFrame:
     """Replies carrying an error (or not readable), with the error text."""
-    return reply_status(replies).where(F.col("status") == "error").select("path", "error")
+    return parse_replies(replies, schema=ERROR_SCHEMA).select("path", _error().alias("error")).where(F.col("error").isNotNull())
 
 
 def reply_points(replies: DataFrame, tag: str = "devID") -> DataFrame:

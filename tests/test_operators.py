@@ -271,7 +271,7 @@ def test_history_write_compact_and_device_read(spark, data_root):
     times = [r.time for r in one.collect()]
     assert times == sorted(times) and len(times) == history.where("device = '88439'").count()
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*device#\d+ = 88439", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*coalesce\(device#\d+, \) = 88439", plan)
 
 
 def test_csv_exports_keep_blanks_and_quotes(spark, tmp_path):

@@ -106,3 +106,21 @@ def test_scan_series_json(spark, data_root, scale):
                         want.append((path, device, iso_instant(row.get("time")), column, _as_float(value)))
     got = [tuple(r) for r in replies.scan_series_json(spark, base).collect()]
     assert_same_rows(got, want)
+
+
+def test_very_large_replies_and_repeated_names_give_all_points(spark):
+    from pyspark.sql import functions as F
+
+    from sensorlake.sources import responses
+
+    # Made-up replies: one of over 128 MiB, built by Spark from long notes, and one that repeats a name.
+    point = F.concat(F.lit('["2024-06-01T00:00:00Z",7.5,"'), F.repeat(F.lit("x"), F.col("id") + 1_500_000), F.lit('"]'))
+    head = '{"results":[{"series":[{"tags":{"devID":"n1"},"columns":["time","pm.2.5","note"],"values":['
+    large = F.concat(F.lit(head), F.array_join(F.array_repeat(point, 95), ","), F.lit("]}]}]}"))
+    repeated = head.replace('"tags"', '"name":"a","name":"b","tags"') + '["2024-06-01T00:00:00Z",1.5,""]]}]}]}'
+    rows = spark.range(1).select(F.lit("large").alias("path"), large.alias("body")).union(spark.createDataFrame([("repeated", repeated)]))
+    points = responses.flatten_replies(rows).groupBy("path").agg(F.count("pm_2_5"), F.sum("pm_2_5"))
+    assert sorted(map(tuple, points.collect())) == [("large", 95, 712.5), ("repeated", 1, 1.5)]
+    assert responses.reply_errors(rows).count() == 0
+    odd = spark.createDataFrame([(b,) for b in ["{} {}", "", "  ", "nope", "{", "{},{}", "{}]", "[1", None]], "body string")
+    assert odd.count() == responses.reply_errors(odd.selectExpr("body as path", "body")).where("error = 'unreadable'").count()
