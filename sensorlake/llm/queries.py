@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, licenses, mixing, privacy, quality, repeats, simhash, token_counts, token_files
+from sensorlake.llm import byte_bpe, exact_dedup, licenses, minhash, mixing, privacy, quality, repeats, simhash, token_counts, token_files
 from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
@@ -66,3 +66,9 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that repeat in the corpus."""
     return repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose sets of three-word shingles agree in 85 % or more, by connected component."""
+    found = minhash.mark_near_copies(read_table(spark, base_dir, "documents"), shingle_words=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
