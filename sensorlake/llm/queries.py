@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, licenses, minhash, mixing, privacy, quality, repeats, simhash, token_counts, token_files
+from sensorlake.llm import byte_bpe, exact_dedup, licenses, minhash, mixing, privacy, quality, repeats, simhash, token_counts, token_files, whitening
 from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
@@ -72,3 +72,11 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents whose sets of three-word shingles agree in 85 % or more, by connected component."""
     found = minhash.mark_near_copies(read_table(spark, base_dir, "documents"), shingle_words=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/256, on the first four principal components at unit deviation."""
+    vectors = read_table(spark, base_dir, "embeddings").where(F.forall("embedding", lambda c: F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    return whitening.whiten(vectors.select("vec_id", steps.alias("vector")), "vector", count=4)\
+        .select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
