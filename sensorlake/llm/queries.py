@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, exact_dedup, licenses, minhash, mixing, privacy, quality, repeats, simhash, token_counts, token_files, whitening
+from sensorlake.llm import byte_bpe, exact_dedup, licenses, minhash, mixing, prefix_tree, privacy, quality, repeats, simhash, token_counts, token_files, whitening
 from sensorlake.session import new_run_dir
 from sensorlake.tables import read_table
 
@@ -80,3 +80,11 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
     return whitening.whiten(vectors.select("vec_id", steps.alias("vector")), "vector", count=4)\
         .select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tree of beginnings when every conversation continues the first of its twenty after 0 to 3 turns."""
+    base = F.col("conv_id") - F.col("conv_id") % 20
+    shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4
+    nodes = prefix_tree.prefix_nodes(read_table(spark, base_dir, "conversations"), base, shared, most_shared=3)
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
