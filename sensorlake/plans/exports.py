@@ -16,7 +16,7 @@ from sensorlake.schema import HISTORY_COLUMNS, READING_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import exports as src
 from sensorlake.sources.folders import VENDOR_FOLDERS, read_export_folders
-from sensorlake.sources.history import create_history, history_schema, keys_near, read_history, write_history
+from sensorlake.sources.history import history_schema, read_history, update_history, write_history
 from sensorlake.tables import read_table
 
 
@@ -148,20 +148,32 @@ def consolidate_device_histories(spark: SparkSession, base_dir: str, output_dir=
     return _ingest(spark, base_dir, output_dir, ["mcci", "purpleair", "awair"], READING_COLUMNS, history)
 
 
-def ingest_export_folders(spark: SparkSession, base_dir: str, output_dir: str, vendors=VENDOR_FOLDERS) -> DataFrame:
-    """Bring the history at ``output_dir`` up to date from folders of CSV exports, in place.
+def update_history_from_folders(spark: SparkSession, base_dir: str, output_dir: str, vendors=VENDOR_FOLDERS) -> DataFrame:
+    """Bring the history at ``output_dir`` up to date from folders of CSV exports, and tell what changed.
 
     ``base_dir`` holds one folder of files per vendor.  Multi-device readings
     are appended where their (device, time) is not stored yet; the outdoor
     sensor and the exported room monitors are rebuilt from their exports.  Files
-    of all other devices are left alone, and a history that does not exist yet
-    is made.  Running the job again changes no row.
+    of devices without a change are left alone, and a history that does not
+    exist yet is made.  Running the job again changes nothing.
+
+    Returns one row per device stored before or after: ``n_before`` and
+    ``n_after`` rows, ``n_added`` and ``n_removed`` times, and whether it was ``rebuilt``.
     """
-    parts = _vendor_batches(spark, *read_export_folders(spark, base_dir, vendors), vendors, new_run_dir(spark, "ingest"))
-    create_history(spark, output_dir)
+    run = new_run_dir(spark, "update")
+    parts = _vendor_batches(spark, *read_export_folders(spark, base_dir, vendors), vendors, run)
     rebuilt = ingest.merge_batches(parts["purpleair"], awair=parts["awair"])
     merged = parts["mcci"].join(rebuilt.select("device").distinct(), "device", "left_anti")
-    new = merged.join(keys_near(read_history(spark, output_dir), merged), ingest.KEYS, "left_anti")
-    write_history(new, output_dir, mode="append")
-    write_history(rebuilt, output_dir)
+    return update_history(spark, output_dir, merged, rebuilt, run)
+
+
+def ingest_export_folders(spark: SparkSession, base_dir: str, output_dir: str, vendors=VENDOR_FOLDERS) -> DataFrame:
+    """The history at ``output_dir`` after :func:`update_history_from_folders`."""
+    update_history_from_folders(spark, base_dir, output_dir, vendors)
     return read_history(spark, output_dir)
+
+
+def consolidation_losses(spark: SparkSession, base_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Values that a consolidation would lose, before it is run: stored ones and multi-device exports' ones."""
+    parts = _vendor_batches(spark, *_exports(spark, base_dir), VENDOR_FOLDERS, new_run_dir(spark, "losses"))
+    return ingest.consolidation_losses(_stored(spark, base_dir), **parts, tolerance=tolerance)

@@ -17,6 +17,7 @@ from sensorlake.functions.times import bucket_start, local_wall_clock, utc_offse
 from sensorlake.operators.filters import indoor_devices
 from sensorlake.schema import HISTORY_COLUMNS, LOCAL_TZ, OUTDOOR_DEVICE, READING_COLUMNS
 from sensorlake.session import use_utc
+from sensorlake.tables import kept_table
 
 
 def history_schema(columns=READING_COLUMNS) -> T.StructType:
@@ -96,6 +97,54 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
         batch.unpersist()
 
 
+def _signature(rows: DataFrame) -> DataFrame:
+    """Number and order-free checksum of each device's rows."""
+    values = [F.col(c) for c in READING_COLUMNS]
+    return rows.groupBy("device").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64(*values)).alias("sign"), F.bit_xor(F.xxhash64(F.lit(1), *values)).alias("second_sign"))
+
+
+def update_history(spark: SparkSession, path: str, merged: DataFrame, rebuilt: DataFrame, work_dir: str) -> DataFrame:
+    """Insert ``merged`` rows at new (device, time) and replace the devices in ``rebuilt``, in place.
+
+    The two hold different devices, and each is unique on (device, time).  Only
+    new rows and devices with any difference are written.  What is to change
+    is first worked out and kept below ``work_dir``, so an update that broke
+    off is completed by running it again.
+
+    Returns the account of :func:`sensorlake.plans.exports.update_history_from_folders`.
+    """
+    keys = ["device", "time"]
+    create_history(spark, path)
+    stored = read_history(spark, path)
+    absent = [F.lit(None).cast("double").alias(c) for c in READING_COLUMNS if c not in rebuilt.columns]
+    rebuilt = rebuilt.select("*", *absent).select(*READING_COLUMNS)
+    devices = rebuilt.select("device").distinct()
+    before = stored.join(devices, "device", "left_semi")
+    new = kept_table(merged.join(keys_near(stored, merged), keys, "left_anti").select(*READING_COLUMNS), f"{work_dir}/new")
+    same = _signature(rebuilt).join(_signature(before), ["device", "n", "sign", "second_sign"], "left_semi")
+    changed = kept_table(rebuilt.join(same, "device", "left_anti"), f"{work_dir}/rebuilt")
+
+    yes, no = F.lit(1), F.lit(0)
+    times = before.select(*keys, yes.alias("was"), no.alias("now")).union(rebuilt.select(*keys, no, yes))
+    times = times.groupBy(*keys).agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    count = lambda condition: F.count(F.when(F.expr(condition), 1))
+    counts = times.groupBy("device").agg(
+        count("was = 1").alias("n_before"), count("now > was").alias("n_added"), count("was > now").alias("n_removed"), F.lit(True).alias("rebuilt"))
+    kept = stored.join(devices, "device", "left_anti").groupBy("device").agg(F.count("*").alias("n_before"))
+    added = new.groupBy("device").agg(F.count("*").alias("n_added"))
+    zero = F.lit(0).cast("long")
+    others = kept.join(added, "device", "full").select(
+        "device", F.coalesce("n_before", zero).alias("n_before"), F.coalesce("n_added", zero).alias("n_added"), zero.alias("n_removed"), F.lit(False).alias("rebuilt"))
+    account = counts.union(others)
+    n_after = (F.col("n_before") + F.col("n_added") - F.col("n_removed")).alias("n_after")
+    account = kept_table(account.select("device", "n_before", n_after, "n_added", "n_removed", "rebuilt"), f"{work_dir}/account")
+
+    write_history(new, path, mode="append")
+    write_history(changed, path)
+    return account
+
+
 def load_device(history: DataFrame, device: str) -> DataFrame:
     """One device's rows with a valid time, ascending in time.
 

@@ -26,3 +26,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder, with the session pinned to UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def kept_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back, so that later steps see these very rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
