@@ -9,6 +9,8 @@ of copies holding a large share of all points never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,8 +163,8 @@ def daily_active_devices(points: DataFrame, rsd: float = 0.01, tz: str = LOCAL_T
     )
 
 
-def points_as_readings(points: DataFrame) -> DataFrame:
-    """Server points as history readings: device, time, temp_f from temp_c, other fields as named.
+def points_as_readings(points: DataFrame, keep: Sequence[str] = ("received_at",)) -> DataFrame:
+    """Server points as history readings: device, time, ``keep``, temp_f from temp_c, other fields as named.
 
     NaN counts as missing; one stored NaN would spoil every mean over it.
     """
@@ -170,7 +172,7 @@ def points_as_readings(points: DataFrame) -> DataFrame:
     return points.select(
         F.col("dev_id").alias("device"),
         "time",
-        "received_at",
+        *keep,
         celsius_to_fahrenheit(nan_to_null(F.col("temp_c"))).alias("temp_f"),
         *others,
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import ingest
 from sensorlake.operators.dedup import first_per_key
+from sensorlake.operators.merge import insert_only
 from sensorlake.schema import HISTORY_COLUMNS, READING_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import exports as src
@@ -116,9 +117,11 @@ def _vendor_batches(spark: SparkSession, files: DataFrame, lines: DataFrame, ven
     return ingest.split_batches(written)
 
 
-def _ingest(spark: SparkSession, base_dir: str, output_dir, vendors, columns, history=None) -> DataFrame:
+def _ingest(spark: SparkSession, base_dir: str, output_dir, vendors, columns, history=None, late=None) -> DataFrame:
     run = new_run_dir(spark, "ingest")
     parts = _vendor_batches(spark, *_exports(spark, base_dir), vendors, run)
+    if late is not None:
+        parts["mcci"] = insert_only(parts["mcci"], late, ingest.KEYS)
     start = _stored(spark, base_dir) if history is None else history
     merged = ingest.merge_batches(start, **{v: parts[v] for v in vendors})
     return _write_and_read(spark, merged.select(*columns), columns, output_dir or f"{run}/history")
@@ -139,13 +142,15 @@ def ingest_awair_exports(spark: SparkSession, base_dir: str, output_dir=None) ->
     return _ingest(spark, base_dir, output_dir, ["awair"], HISTORY_COLUMNS)
 
 
-def consolidate_device_histories(spark: SparkSession, base_dir: str, output_dir=None, history=None) -> DataFrame:
+def consolidate_device_histories(spark: SparkSession, base_dir: str, output_dir=None, history=None, late=None) -> DataFrame:
     """The whole consolidation: multi-device merge, outdoor rebuild, room-monitor rebuild.
 
     ``history`` replaces the stored history as the starting point (running
-    the job again on its own output changes nothing).
+    the job again on its own output changes nothing).  ``late`` holds further
+    readings, unique on device and time, that join the multi-device batch
+    behind all export lines.
     """
-    return _ingest(spark, base_dir, output_dir, ["mcci", "purpleair", "awair"], READING_COLUMNS, history)
+    return _ingest(spark, base_dir, output_dir, ["mcci", "purpleair", "awair"], READING_COLUMNS, history, late)
 
 
 def update_history_from_folders(spark: SparkSession, base_dir: str, output_dir: str, vendors=VENDOR_FOLDERS) -> DataFrame:

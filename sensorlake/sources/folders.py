@@ -24,8 +24,8 @@ from sensorlake.session import use_utc
 VENDOR_FOLDERS = ("mcci", "purpleair", "awair")
 
 
-def _relative_path(full_path, root: str):
-    """Path below ``root`` ('folder/file name'), decoded from the URI the reader reports."""
+def _relative_path(full_path):
+    """Path below the root ('folder/file name'), decoded from the URI the reader reports."""
     decoded = F.url_decode(F.replace(full_path, F.lit("+"), F.lit("%2B")))
     tail = F.regexp_extract(decoded, r"([^/]+/[^/]+)$", 1)
     return tail
@@ -34,21 +34,29 @@ def _relative_path(full_path, root: str):
 def read_export_lines(spark: SparkSession, root: str, folders: Sequence[str] = VENDOR_FOLDERS) -> DataFrame:
     """Every line of every file below ``root/<folder>``: path, folder, line_no (1 = header), line."""
     use_utc(spark)
-    paths = [f"{root.rstrip('/')}/{f}" for f in folders]
-    raw = spark.read.text(paths).select(
+    return numbered_lines(raw_lines(spark.read.text([f"{root.rstrip('/')}/{f}" for f in folders])))
+
+
+def raw_lines(text: DataFrame) -> DataFrame:
+    """Lines of the text source with the file and split they come from."""
+    return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("_id"),
     )
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """Path below the root, folder and line number for :func:`raw_lines` of whole files."""
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_file", "_block", "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     numbered = raw.join(offsets, ["_file", "_block"]).select(
-        _relative_path(F.col("_file"), root).alias("path"),
+        _relative_path(F.col("_file")).alias("path"),
         "modified_at",
         (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("int").alias("line_no"),
         "line",
@@ -65,7 +73,11 @@ def read_export_folders(
     (names starting with '.' or '_'), which Spark's file listing skips; neither
     kind can be an export.
     """
-    numbered = read_export_lines(spark, root, folders)
+    return split_exports(read_export_lines(spark, root, folders))
+
+
+def split_exports(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The file table and the data-line table of numbered lines."""
     files = numbered.where(F.col("line_no") == 1).select(
         "path", "folder", F.col("line").alias("header"), "modified_at"
     )

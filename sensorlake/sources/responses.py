@@ -10,6 +10,8 @@ one result per statement and the extraction sends one statement.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,31 +86,33 @@ def reply_errors(replies: DataFrame) -> DataFrame:
 def reply_points(replies: DataFrame, tag: str = "devID") -> DataFrame:
     """One row per value array of every series of usable replies.
 
-    Columns: path, device (the series tag, null if absent), time (the 'time'
-    element as an ISO-8601 instant), columns, values.
+    Columns: path, series_no and point_no (places in the reply), device (the
+    series tag, null if absent), time (the 'time' element as an ISO-8601
+    instant), columns, values.
     """
     df = parse_replies(replies)
     first = _first_result()
     usable = df.where(~F.col("unreadable") & F.col("reply.error").isNull() & first["error"].isNull())
-    series = usable.select("path", F.explode(first["series"]).alias("s"))
+    series = usable.select("path", F.posexplode(first["series"]).alias("series_no", "s"))
     points = series.select(
         "path",
+        "series_no",
         F.col("s.tags")[tag].alias("device"),
         F.col("s.columns").alias("columns"),
-        F.explode("s.values").alias("values"),
+        F.posexplode("s.values").alias("point_no", "values"),
     )
     time_pos = F.array_position(F.col("columns"), F.lit("time")).cast("int")
     return points.withColumn("time", parse_instant(F.get(F.col("values"), time_pos - 1)))
 
 
-def flatten_replies(replies: DataFrame, tag: str = "devID") -> DataFrame:
-    """One row per returned point: path, device, time and the sixteen fields by name."""
+def flatten_replies(replies: DataFrame, tag: str = "devID", places: Sequence[str] = ()) -> DataFrame:
+    """One row per returned point: path, ``places`` in the reply, device, time and the sixteen fields by name."""
     points = reply_points(replies, tag)
     fields = [
         to_number(F.get(F.col("values"), F.array_position(F.col("columns"), F.lit(server)).cast("int") - 1)).alias(snake)
         for snake, server in SERVER_FIELDS
     ]
-    return points.select("path", "device", "time", *fields)
+    return points.select("path", *places, "device", "time", *fields)
 
 
 def reply_fields(replies: DataFrame, tag: str = "devID") -> DataFrame:
