@@ -13,6 +13,7 @@ from sensorlake.functions.times import (
     local_hour,
     local_midnight,
     local_wall_clock,
+    localize_site_clock,
     localize_wall_clock,
     parse_instant,
     parse_wall_clock,
@@ -22,7 +23,7 @@ from sensorlake.functions.times import (
 
 __all__ = [
     "bucket_start", "celsius_to_fahrenheit", "duration_micros", "heat_index", "hour_text", "instant",
-    "local_date", "local_hour", "local_midnight", "local_wall_clock", "localize_wall_clock", "nan_to_null",
+    "local_date", "local_hour", "local_midnight", "local_wall_clock", "localize_site_clock", "localize_wall_clock", "nan_to_null",
     "parse_instant", "parse_wall_clock", "pm25_category", "pm25_color", "pm25_label", "to_number",
     "two_decimals", "utc_offset_minutes", "wall_clock_kind",
 ]

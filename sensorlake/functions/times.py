@@ -60,13 +60,46 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(s.rlike(_WALL_CLOCK), F.try_to_timestamp(F.concat(s, F.lit("+00:00")), F.lit(_WALL_FORMAT)))
 
 
+def localize_site_clock(wall: Column, tz: Column | str) -> Column:
+    """Instant of a UTC-rendered wall clock in any zone, given by name or per row.
+
+    Clocks shown twice give null, skipped ones the instant of the change.  The
+    offsets before and after every instant that could show the clock tell the
+    candidates; a change's own instant is then searched between them.  Size and
+    hour of the changes don't matter.
+    """
+    shift = lambda instant: F.unix_micros(F.from_utc_timestamp(instant, tz)) - F.unix_micros(instant)
+    micros = F.unix_micros(wall)
+    # Zones lie between 12 hours behind UTC and 14 ahead.
+    before = shift(F.timestamp_micros(micros - F.lit(15 * MICROS["h"])))
+    after = shift(F.timestamp_micros(micros + F.lit(13 * MICROS["h"])))
+    early, late = F.timestamp_micros(micros - before), F.timestamp_micros(micros - after)
+    shown = lambda instant: F.from_utc_timestamp(instant, tz) == wall
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2)
+        changed = shift(F.timestamp_seconds(middle)) == after
+        return F.struct(F.when(changed, span["low"]).otherwise(middle).alias("low"), F.when(changed, middle).otherwise(span["high"]).alias("high"))
+
+    span = F.struct((F.floor((micros - after) / 1_000_000) - 1).alias("low"), F.ceil((micros - before) / 1_000_000).alias("high"))
+    change = F.aggregate(F.sequence(F.lit(1), F.lit(18)), span, halve)["high"]
+    return (
+        F.when(before == after, early)
+        .when(shown(early) & shown(late), F.lit(None))
+        .when(shown(early), early)
+        .when(shown(late), late)
+        .otherwise(F.timestamp_seconds(change))
+    )
+
+
 def wall_clock_kind(wall: Column, tz: str = LOCAL_TZ) -> Column:
     """'ambiguous', 'gap' or 'unique' for a UTC-rendered wall clock in ``tz``.
 
     A wall clock is ambiguous when another instant one hour away shows the
     same clock (the repeated autumn hour), and in the gap when the instant
     Spark picks for it does not show it back (the skipped spring hour).  This
-    assumes one-hour transitions, as in North American zones.
+    assumes one-hour transitions, as in North American zones; see
+    :func:`localize_site_clock` for others.
     """
     u = F.to_utc_timestamp(wall, tz)
     hour = F.expr("INTERVAL 1 HOUR")

@@ -9,7 +9,9 @@ points costs no more than its pre-aggregated buckets in the shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from sensorlake.functions.times import bucket_start, duration_micros
 
 FILL_METHODS = ("none", "null", "constant", "previous", "linear")
 
-#: Buckets of a gap that are written out at a time.
+#: Buckets of a gap that are written out, and of a group that are put in order, at a time.
 BLOCK_BUCKETS = 1 << 14
 
 
@@ -80,6 +82,33 @@ def _micros(value: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def with_neighbours(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], at: str, block: Column) -> DataFrame:
+    """Add, for each named value, the last one before and the first one after a row of its group, nulls skipped.
+
+    Columns ``_before_<name>`` and ``_after_<name>``.  Rows are put in order of
+    ``at`` within blocks of their group only.  What the other blocks hold next
+    to a block comes from one row per block, and only groups of several blocks have those.
+    """
+    rows = rows.select("*", block.alias("_block"), *(value.alias(f"_value_{name}") for name, value in values.items()))
+    within, across = Window.partitionBy(*keys, "_block").orderBy(at), Window.partitionBy(*keys).orderBy("_block")
+    sides = {"before": (F.last, F.max_by, (Window.unboundedPreceding, -1)), "after": (F.first, F.min_by, (1, Window.unboundedFollowing))}
+
+    def of_all(expression) -> list[Column]:
+        return [expression(side, name).alias(f"_{side}_{name}") for side in sides for name in values]
+
+    def next_to(window, column):
+        return lambda side, name: sides[side][0](column(side, name), ignorenulls=True).over(window.rowsBetween(*sides[side][2]))
+
+    edge = lambda side, name: sides[side][1](f"_value_{name}", F.when(F.col(f"_value_{name}").isNotNull(), F.col(at)))
+    blocks = rows.groupBy(*keys, "_block").agg(*of_all(edge)).withColumn("_blocks", F.count("*").over(Window.partitionBy(*keys))).where("_blocks > 1")
+    outside = blocks.select(*keys, "_block", F.struct(*of_all(next_to(across, lambda side, name: F.col(f"_{side}_{name}")))).alias("_outside"))
+    placed = rows.select("*", *of_all(next_to(within, lambda side, name: F.col(f"_value_{name}"))))
+    same = reduce(and_, (placed[k].eqNullSafe(outside[k]) for k in [*keys, "_block"]))
+    joined = placed.join(outside, same, "left")
+    found = of_all(lambda side, name: F.coalesce(placed[f"_{side}_{name}"], F.col(f"_outside._{side}_{name}")))
+    return joined.select(*(placed[c] for c in rows.columns if c != "_block"), *found)
+
+
 def fill_gaps(
     buckets: DataFrame,
     columns: Sequence[str],
@@ -97,8 +126,8 @@ def fill_gaps(
     (``null``), take ``constant``, carry the last value forward (``previous``) or lie on the line
     between their neighbours (``linear``, null at the edges).
 
-    Only rows that exist are put in order.  Each then stands for the buckets up to the next row,
-    which are written out block by block, so buckets may be as fine as one likes.
+    Only rows that exist are put in order, block by block.  Each then stands for the buckets up to the
+    next row, which are written out in blocks too, so buckets may be as fine as one likes.
     """
     w = duration_micros(width)
     lo, hi = _micros(start), _micros(end)
@@ -106,18 +135,16 @@ def fill_gaps(
         return buckets.select(*keys, time_col, *columns).where(F.lit(False))
     first, last = lo - lo % w, (hi - 1) - (hi - 1) % w
     at = F.unix_micros(F.col(time_col))
-    group = Window.partitionBy(*keys)
-    in_order = group.orderBy(time_col)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = group.orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    valued = {c: F.when(F.col(c).isNotNull(), F.struct(at.alias("at"), F.col(c).alias("value"))) for c in columns}
-    rows = buckets.select(
+    values = {"row": F.struct(at.alias("at"))}
+    values |= {c: F.when(F.col(c).isNotNull(), F.struct(at.alias("at"), F.col(c).alias("value"))) for c in columns}
+    placed = with_neighbours(buckets, keys, values, time_col, F.floor(at / (w * BLOCK_BUCKETS)))
+    rows = placed.select(
         *keys,
         at.alias("_at"),
-        F.lag(at).over(in_order).isNull().alias("_first"),
-        F.coalesce(F.lead(at).over(in_order), F.lit(last + w)).alias("_next"),
-        *(F.last(valued[c], ignorenulls=True).over(so_far).alias(f"_left_{c}") for c in columns),
-        *(F.last(valued[c], ignorenulls=True).over(later).alias(f"_right_{c}") for c in columns),
+        F.col("_before_row").isNull().alias("_first"),
+        F.coalesce(F.col("_after_row.at"), F.lit(last + w)).alias("_next"),
+        *(F.coalesce(f"_value_{c}", f"_before_{c}").alias(f"_left_{c}") for c in columns),
+        *(F.col(f"_after_{c}").alias(f"_right_{c}") for c in columns),
     )
     # A group's first row also stands for the empty buckets before it.
     starts = F.when(F.col("_first") & (F.col("_at") > first), F.array(F.lit(first), F.col("_at"))).otherwise(F.array("_at"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.heat import heat_index
-from sensorlake.functions.times import duration_micros, instant, local_midnight
+from sensorlake.functions.times import duration_micros, instant, local_midnight, localize_site_clock
 from sensorlake.schema import LOCAL_TZ, MENU_METRICS, OUTDOOR_DEVICE
 
 
@@ -95,6 +95,11 @@ def metric_column(metric: str) -> Column:
     return F.col(metric).cast("double")
 
 
+def localize_sites(readings: DataFrame, zone: str = "zone", wall_clock: str = "wall_clock") -> DataFrame:
+    """Add ``time``, the instant of a naive wall clock in the zone that each row names."""
+    return readings.withColumn("time", localize_site_clock(F.col(wall_clock).cast("timestamp"), F.col(zone)))
+
+
 def metric_series(df: DataFrame, metric: str) -> DataFrame:
     """(device, time, value) for a metric chosen at run time; unknown names raise."""
     return df.select("device", "time", metric_column(metric).alias("value"))

@@ -2,7 +2,9 @@
 
 The ingest jobs write the resulting history partitioned by device and
 time-ordered (a fresh folder below the shared checkpoint folder unless an
-``output_dir`` is given) and return it as read back from there.
+``output_dir`` is given) and return it as read back from there.  An ``output_dir``
+that holds a history already is brought up to date in place: it takes the stored
+history's part, and only what the exports change in it is written.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from sensorlake.schema import HISTORY_COLUMNS, READING_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sources import exports as src
 from sensorlake.sources.folders import VENDOR_FOLDERS, read_export_folders
-from sensorlake.sources.history import history_schema, read_history, update_history, write_history
+from sensorlake.sources.history import append_new, has_history, history_schema, read_history, update_history, write_history
 from sensorlake.tables import read_table
 
 
@@ -117,11 +119,22 @@ def _vendor_batches(spark: SparkSession, files: DataFrame, lines: DataFrame, ven
     return ingest.split_batches(written)
 
 
+def _update(spark: SparkSession, parts: dict[str, DataFrame], history_dir: str, run: str) -> DataFrame:
+    """Take the vendors' batches into the history in place and return the account of what changed."""
+    none = next(iter(parts.values())).limit(0)
+    rebuilt = ingest.merge_batches(parts.get("purpleair", none), awair=parts.get("awair", none))
+    merged = parts.get("mcci", none).join(rebuilt.select("device").distinct(), "device", "left_anti")
+    return update_history(spark, history_dir, merged, rebuilt, run)
+
+
 def _ingest(spark: SparkSession, base_dir: str, output_dir, vendors, columns, history=None, late=None) -> DataFrame:
     run = new_run_dir(spark, "ingest")
     parts = _vendor_batches(spark, *_exports(spark, base_dir), vendors, run)
     if late is not None:
         parts["mcci"] = insert_only(parts["mcci"], late, ingest.KEYS)
+    if output_dir and history is None and has_history(spark, output_dir):
+        _update(spark, {v: parts[v] for v in vendors}, output_dir, run)
+        return read_history(spark, output_dir, columns)
     start = _stored(spark, base_dir) if history is None else history
     merged = ingest.merge_batches(start, **{v: parts[v] for v in vendors})
     return _write_and_read(spark, merged.select(*columns), columns, output_dir or f"{run}/history")
@@ -167,9 +180,7 @@ def update_history_from_folders(spark: SparkSession, base_dir: str, output_dir:
     """
     run = new_run_dir(spark, "update")
     parts = _vendor_batches(spark, *read_export_folders(spark, base_dir, vendors), vendors, run)
-    rebuilt = ingest.merge_batches(parts["purpleair"], awair=parts["awair"])
-    merged = parts["mcci"].join(rebuilt.select("device").distinct(), "device", "left_anti")
-    return update_history(spark, output_dir, merged, rebuilt, run)
+    return _update(spark, parts, output_dir, run)
 
 
 def ingest_export_folders(spark: SparkSession, base_dir: str, output_dir: str, vendors=VENDOR_FOLDERS) -> DataFrame:
@@ -178,6 +189,12 @@ def ingest_export_folders(spark: SparkSession, base_dir: str, output_dir: str, v
     return read_history(spark, output_dir)
 
 
+def append_mcci_files(spark: SparkSession, files: DataFrame, lines: DataFrame, history_dir: str) -> None:
+    """Append the multi-device readings of some files to the history where their (device, time) is new."""
+    parts = _vendor_batches(spark, files, lines, ["mcci"], new_run_dir(spark, "append"))
+    append_new(spark, parts["mcci"], history_dir)
+
+
 def consolidation_losses(spark: SparkSession, base_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Values that a consolidation would lose, before it is run: stored ones and multi-device exports' ones."""
     parts = _vendor_batches(spark, *_exports(spark, base_dir), VENDOR_FOLDERS, new_run_dir(spark, "losses"))

@@ -104,6 +104,11 @@ def outdoor_influence_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return exposure.outdoor_influence(_history(spark, base_dir))
 
 
+def indoor_outdoor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every indoor reading beside the outdoor PM2.5 of the same moment."""
+    return exposure.indoor_outdoor_readings(_history(spark, base_dir))
+
+
 def room_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily air quality per room, following devices as they are moved and renamed."""
     return exposure.room_daily_report(_history(spark, base_dir), read_table(spark, base_dir, "env_points"))

@@ -34,15 +34,11 @@ def refresh_and_report(
     return reports.summary_report(new, start, end, tz)
 
 
-def refresh_daily_means(spark: SparkSession, base_dir: str, table_dir=None, history=None) -> DataFrame:
+def refresh_daily_means(spark: SparkSession, base_dir: str, table_dir: str, history=None) -> DataFrame:
     """Daily means after a consolidation, renewing only the device-days whose readings changed.
 
-    ``table_dir`` holds the daily table of earlier runs; a new one starts from the stored history.
+    ``table_dir`` holds the daily table of earlier runs and is made if it doesn't exist.
     """
-    run = new_run_dir(spark, "daily-means")
-    table = table_dir or f"{run}/table"
-    if table_dir is None:
-        refresh_daily_table(spark, table, read_table(spark, base_dir, "stored_history"), f"{run}/first")
     new = consolidate_device_histories(spark, base_dir, history=history)
-    return refresh_daily_table(spark, table, new, f"{run}/refresh").select(
+    return refresh_daily_table(spark, table_dir, new, new_run_dir(spark, "daily-means")).select(
         "device", "date", "n_rows", "pm_2_5", "temp_f", "rh", "aqi", "heat_index", "changed")

@@ -9,6 +9,8 @@ repartition by device would do.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +67,14 @@ def create_history(spark: SparkSession, path: str, columns=READING_COLUMNS) -> N
     spark.createDataFrame([], history_schema(columns)).write.mode("append").partitionBy("device").parquet(path)
 
 
-def keys_near(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored (device, time) keys that rows of a batch could repeat.
+def has_history(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(folder) and any(s.isDirectory() for s in store.listStatus(folder))
+
+
+def keys_near(history: DataFrame, batch: DataFrame, columns=("device", "time")) -> DataFrame:
+    """Stored keys (device, time) that rows of a batch could repeat, or other ``columns`` of their rows.
 
     The batch should be persisted or stored, as its bounds are read first.  They become
     constant filters on the store: device folders outside them are never listed
@@ -80,7 +88,7 @@ def keys_near(history: DataFrame, batch: DataFrame) -> DataFrame:
     of_devices = F.col("device").between(F.lit(bounds["first"]), F.lit(bounds["last"]))
     in_span = F.col("time").between(instant(bounds["start"]), instant(bounds["end"]))
     devices = batch.select("device").where(of_devices).distinct()
-    return history.select("device", "time").where(of_devices & in_span).join(devices, "device", "left_semi")
+    return history.select(*columns).where(of_devices & in_span).join(devices, "device", "left_semi")
 
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -117,11 +125,11 @@ def update_history(spark: SparkSession, path: str, merged: DataFrame, rebuilt: D
     keys = ["device", "time"]
     create_history(spark, path)
     stored = read_history(spark, path)
-    absent = [F.lit(None).cast("double").alias(c) for c in READING_COLUMNS if c not in rebuilt.columns]
-    rebuilt = rebuilt.select("*", *absent).select(*READING_COLUMNS)
+    whole = lambda rows: rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("double").alias(c) for c in READING_COLUMNS])
+    merged, rebuilt = whole(merged), whole(rebuilt)
     devices = rebuilt.select("device").distinct()
     before = stored.join(devices, "device", "left_semi")
-    new = kept_table(merged.join(keys_near(stored, merged), keys, "left_anti").select(*READING_COLUMNS), f"{work_dir}/new")
+    new = kept_table(merged.join(keys_near(stored, merged), keys, "left_anti"), f"{work_dir}/new")
     same = _signature(rebuilt).join(_signature(before), ["device", "n", "sign", "second_sign"], "left_semi")
     changed = kept_table(rebuilt.join(same, "device", "left_anti"), f"{work_dir}/rebuilt")
 
@@ -222,6 +230,68 @@ def write_device_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version of a history kept in versions, None if there is none.
+
+    Spark marks a folder with ``_SUCCESS`` when all of it is written, so a version
+    whose writing broke off is never read.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in store.listStatus(folder)] if store.exists(folder) else []
+    named = [p for p in found if p.getName().startswith("version-") and store.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return max(named, key=lambda p: p.getName()).toString() if named else None
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """A new folder for the version after the newest complete one."""
+    newest = newest_version(spark, root)
+    number = int(newest.rsplit("version-", 1)[1].split("-")[0]) + 1 if newest else 0
+    return f"{root}/version-{number:08d}-{uuid.uuid4().hex}"
+
+
+def file_spans(spark: SparkSession, history_dir: str) -> DataFrame:
+    """First and last time and place of every file of a history: device, file, first, last, file_no.
+
+    Files of a device are numbered by their first time, from 1.
+    """
+    stored = spark.read.schema(history_schema()).option("basePath", history_dir).parquet(history_dir)
+    device = F.coalesce("device", F.lit("")).alias("device")
+    spans = stored.groupBy(device, F.col("_metadata.file_path").alias("file")).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    return spans.withColumn("file_no", F.row_number().over(Window.partitionBy("device").orderBy("first", "last", "file")))
+
+
+def overlapping_devices(spark: SparkSession, history_dir: str) -> DataFrame:
+    """Devices with files whose times overlap, as appended ones mostly do."""
+    in_order = Window.partitionBy("device").orderBy("file_no")
+    spans = file_spans(spark, history_dir).withColumn("earlier_last", F.lag("last").over(in_order))
+    return spans.where(F.col("first") <= F.col("earlier_last")).select("device").distinct()
+
+
+def compact_in_place(spark: SparkSession, root: str) -> str:
+    """Fold each device's files into one set in time order and switch the history to it.
+
+    ``root`` holds the history in versions.  The new one counts from the moment it
+    is complete; until then, and if the run breaks off, readers keep the old
+    one, which stays on disk.  Nothing is written if no device's files overlap.
+    Merges must not run at the same time.  Returns the current version's folder.
+    """
+    current = newest_version(spark, root)
+    if overlapping_devices(spark, current).isEmpty():
+        return current
+    target = next_version(spark, root)
+    write_history(read_history(spark, current), target)
+    return target
+
+
+def with_file_numbers(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The readings of a history with ``file_no``, the place of their file among their device's files."""
+    stored = spark.read.schema(history_schema()).option("basePath", history_dir).parquet(history_dir)
+    device = F.coalesce("device", F.lit("")).alias("device")
+    rows = stored.select(device, *READING_COLUMNS[1:], F.col("_metadata.file_path").alias("file"))
+    return rows.join(file_spans(spark, history_dir).select("device", "file", "file_no"), ["device", "file"]).select(*READING_COLUMNS, "file_no")
+
+
 def compact_history(spark: SparkSession, path: str, target: str, columns=READING_COLUMNS) -> DataFrame:
     """Rewrite a history whose devices have gathered many small appended files.
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sensorlake.functions import localize_wall_clock, parse_instant, parse_wall_clock, two_decimals
+from sensorlake.functions import localize_site_clock, localize_wall_clock, parse_instant, parse_wall_clock, two_decimals
 from tests.test_exports_brute_force import wall_clock
 
 UTC = dt.timezone.utc
@@ -82,3 +82,31 @@ def test_two_decimals_matches_decimal(spark, values):
     got = [r[0] for r in df.select(two_decimals(F.col("x"))).collect()]
     want = [str(Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
     assert got == want
+
+
+def test_site_clocks_in_zones_with_odd_changes(spark):
+    """Every 7 minutes around all changes of several years, against zoneinfo."""
+    from zoneinfo import ZoneInfo
+
+    zones = ["America/New_York", "America/Santiago", "Asia/Kathmandu", "Australia/Adelaide", "Australia/Lord_Howe", "Pacific/Apia", "UTC"]
+    utc = dt.timezone.utc
+    days = [dt.datetime(year, month, day) for year in (2011, 2023, 2024) for month in (3, 4, 9, 10, 11, 12) for day in (1, 2, 3, 5, 6, 7, 8, 10, 24, 30, 31) if (month, day) not in {(4, 31), (9, 31), (11, 31)}]
+    clocks = [day + dt.timedelta(minutes=m, microseconds=250_000) for day in days for m in range(0, 1440, 29)]
+
+    def expected(zone, wall):
+        z = ZoneInfo(zone)
+        candidates = {(wall.replace(tzinfo=z, fold=fold)).astimezone(utc) for fold in (0, 1)}
+        shown = {c for c in candidates if c.astimezone(z).replace(tzinfo=None) == wall}
+        if shown:
+            return shown.pop().replace(tzinfo=None) if len(shown) == 1 else None
+        low, high = (min(candidates).replace(microsecond=0), max(candidates).replace(microsecond=0) + dt.timedelta(seconds=1))
+        after = high.astimezone(z).utcoffset()
+        while high - low > dt.timedelta(seconds=1):
+            middle = low + dt.timedelta(seconds=(high - low) // dt.timedelta(seconds=2))
+            low, high = (low, middle) if middle.astimezone(z).utcoffset() == after else (middle, high)
+        return high.replace(tzinfo=None)
+
+    table = spark.createDataFrame([(zone, wall) for zone in zones for wall in clocks], "zone string, wall timestamp")
+    got = table.select("zone", "wall", localize_site_clock(F.col("wall"), F.col("zone")).alias("time")).collect()
+    wrong = [(r.zone, r.wall, r.time, expected(r.zone, r.wall)) for r in got if r.time != expected(r.zone, r.wall)]
+    assert not wrong, wrong[:5]

@@ -127,3 +127,17 @@ def test_not_a_number_counts_as_missing_when_points_enter_the_history(spark):
     points = spark.createDataFrame([("a", DAY, DAY)], "dev_id string, time timestamp, received_at timestamp")
     row = points_as_readings(points.select("*", *[F.lit(float("nan")).alias(f) for f in FIELDS])).first()
     assert all(value is None for value in row[3:])
+
+
+def test_ingest_into_an_existing_history_touches_only_what_changes(spark, data_root):
+    base, path = f"{data_root}/sf0.01", tempfile.mkdtemp(prefix="history-") + "/store"
+    want = exports.consolidate_device_histories(spark, base)
+    steps = (exports.ingest_mcci_exports, exports.ingest_purpleair_exports, exports.ingest_awair_exports)
+    files = []
+    for step in (*steps, *steps):
+        got = step(spark, base, output_dir=path)
+        files.append({f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/device=*/*.parquet")})
+    order = lambda df: sorted(map(repr, df.select(*got.columns).collect()))
+    assert order(got) == order(want)
+    assert {i for i in files[0].items() if "device=88439" not in i[0]} <= files[1].items()
+    assert files[2:] == [files[2]] * 4

@@ -12,6 +12,7 @@ from sensorlake.operators.dedup import first_per_key
 from sensorlake.operators.merge import insert_only, replace_devices
 from sensorlake.sources.history import sequence_numbers
 from sensorlake.tables import read_table
+from tests.compare import assert_same_rows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 10, 7, tzinfo=UTC)
@@ -283,3 +284,37 @@ def test_csv_exports_keep_blanks_and_quotes(spark, tmp_path):
     rows = [(name, dt.datetime(2024, 6, 1), 1.5) for name in names]
     write_points_csv(spark.createDataFrame(rows, "device string, time timestamp, temp_c double"), str(tmp_path / "csv"))
     assert sorted(r.device for r in read_points_csv(spark, str(tmp_path / "csv"), ["temp_c"]).collect()) == sorted(names)
+
+
+@pytest.mark.parametrize("method", ["null", "constant", "previous", "linear"])
+def test_gaps_fill_alike_in_small_blocks(spark, data_root, monkeypatch, method):
+    from sensorlake.operators import buckets
+    from sensorlake.plans import server_points
+
+    job = getattr(server_points, f"fill_{method}")
+    want = sorted(map(repr, job(spark, f"{data_root}/odd").collect()))
+    monkeypatch.setattr(buckets, "BLOCK_BUCKETS", 7)
+    filled = job(spark, f"{data_root}/odd")
+    assert sorted(map(repr, filled.collect())) == want
+
+
+def test_indoor_readings_meet_the_outdoor_value_of_their_moment(spark, data_root):
+    from bisect import bisect_left, bisect_right
+
+    from sensorlake.plans import history_reports
+
+    for scale in ("sf0.01", "odd"):
+        rows = read_table(spark, f"{data_root}/{scale}", "stored_history").select("device", "time", "pm_2_5").collect()
+        outdoor = sorted((r.time, r.pm_2_5) for r in rows if r.device == "88439" and r.pm_2_5 is not None)
+        times = [t for t, _ in outdoor]
+        want = []
+        for r in rows:
+            if not r.device.startswith("88439"):
+                i, j = bisect_right(times, r.time) - 1, bisect_left(times, r.time)
+                value = gap = None
+                if i >= 0 and j < len(times):
+                    (a, x), (b, y) = outdoor[i], outdoor[j]
+                    gap = (b - a).total_seconds()
+                    value = x if a == b else x + (y - x) * ((r.time - a) / (b - a))
+                want.append((r.device, r.time, r.pm_2_5, value, gap))
+        assert_same_rows([tuple(r) for r in history_reports.indoor_outdoor_readings(spark, f"{data_root}/{scale}").collect()], want)

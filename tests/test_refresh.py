@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from sensorlake.operators.daily_table import read_daily_table
+from sensorlake.operators.daily_table import read_daily_table, refresh_daily_table
 from sensorlake.plans import exports, history_reports, refresh, replies
 from sensorlake.schema import READING_VALUES
 from sensorlake.session import new_run_dir
@@ -68,7 +68,8 @@ def test_daily_table_renews_changed_days_only(spark, data_root):
         for (device, time), row in by_key(df).items():
             rows[device, local(time)][time] = tuple(row.get(c) for c in READING_VALUES)
         days.append(rows)
-    found = refresh.refresh_daily_means(spark, base)
+    refresh_daily_table(spark, table, read_table(spark, base, "stored_history"), new_run_dir(spark, "daily"))
+    found = refresh.refresh_daily_means(spark, base, table).persist()
     want = history_reports.reports.daily_means(new)
     means = ["device", "date", "pm_2_5", "temp_f", "rh", "aqi", "heat_index"]
     assert_same_rows([tuple(r) for r in found.select(*means).collect()], [tuple(r) for r in want.select(*means).collect()])
@@ -77,10 +78,7 @@ def test_daily_table_renews_changed_days_only(spark, data_root):
     assert len(set(flags.values())) > 1
 
     # The same again changes nothing; a history without one device's rows takes its days away.
-    refresh.refresh_daily_means(spark, base, table)
     again = refresh.refresh_daily_means(spark, base, table, history=new)
     assert again.count() == found.count() and again.where("changed").count() == 0
-    from sensorlake.operators.daily_table import refresh_daily_table
-
     refresh_daily_table(spark, table, new.where("device <> '88439'"), new_run_dir(spark, "daily"))
     assert read_daily_table(spark, table).where("device = '88439'").count() == 0

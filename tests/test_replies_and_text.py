@@ -68,6 +68,17 @@ def test_check_query_responses(spark, data_root, scale):
     assert_same_rows(got, want)
 
 
+STATUS = {
+    None: None,
+    "Good": "Good (0–12 µg/m³)",
+    "Moderate": "Moderate (12.1–35.4 µg/m³)",
+    "Unhealthy for Sensitive Groups": "Unhealthy for Sensitive Groups (35.5–55.4 µg/m³)",
+    "Unhealthy": "Unhealthy (55.5–150.4 µg/m³)",
+    "Very Unhealthy": "Very Unhealthy (150.5–250.4 µg/m³)",
+    "Hazardous": "Hazardous (250.5+ µg/m³)",
+}
+
+
 def _text(x, unit=""):
     if x is None:
         return None
@@ -84,6 +95,8 @@ def test_format_summary_text(spark, data_root, scale):
         t = got[device]
         assert t.avg_pm25 == _text(s.avg_pm25, " µg/m³")
         assert t.max_pm25 == _text(s.max_pm25, " µg/m³")
+        assert t.min_pm25 == _text(s.min_pm25, " µg/m³")
+        assert t.status == STATUS[s.category]
         assert t.avg_temp_f == _text(s.avg_temp_f, " °F")
         assert t.avg_rh == _text(s.avg_rh, " %")
         assert t.avg_aqi == _text(s.avg_aqi)
