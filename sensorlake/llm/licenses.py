@@ -27,8 +27,37 @@ from sensorlake.llm.tables import text_or_empty, written
 #: Phrases that count wherever their words stand one after another, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Labels of the licenses that an SPDX tag may name, by their identifier's words.
+SPDX = {
+    "mit": "mit", "isc": "isc", "apache 2 0": "apache-2.0", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd-3-clause",
+    "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0", "lgpl 2 1": "lgpl-2.1", "lgpl 3 0": "lgpl-3.0", "agpl 3 0": "agpl-3.0",
+    "mpl 2 0": "mpl-2.0", "unlicense": "unlicense", "cc0 1 0": "cc0", "cc by 4 0": "cc-by-4.0", "cc by sa 4 0": "cc-by-sa", "cc by nc 4 0": "cc-by-nc",
+}
+
+_PUBLISHED = "public license as published by the free software foundation either version"
 #: Statements that count when most of their words are there, and their labels.
 STATEMENTS = {
+    **{f"spdx license identifier {words}": label for words, label in SPDX.items()},
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties": "bsd",
+    "apache license version 2 0 january 2004": "apache-2.0",
+    "gnu general public license version 2 june 1991": "gpl-2.0",
+    "gnu general public license version 3 29 june 2007": "gpl-3.0",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl-2.1",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl-3.0",
+    "gnu affero general public license version 3 19 november 2007": "agpl-3.0",
+    f"gnu general {_PUBLISHED} 2 of the license": "gpl-2.0",
+    f"gnu general {_PUBLISHED} 3 of the license": "gpl-3.0",
+    f"gnu lesser general {_PUBLISHED} 2 1 of the license": "lgpl-2.1",
+    f"gnu lesser general {_PUBLISHED} 3 of the license": "lgpl-3.0",
+    f"gnu affero general {_PUBLISHED} 3 of the license": "agpl-3.0",
+    "mozilla public license version 2 0": "mpl-2.0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "the person who associated a work with this deed has dedicated the work to the public domain": "cc0",
+    "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
+    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -40,7 +69,12 @@ STATEMENTS = {
 }
 
 #: Words that tell licenses or versions apart.  A passage needs those that its statement holds, unbroken.
-DISTINCTIVE = ("apache", "2 0", "mit", "this software", "by nc 4 0", "attribution sharealike", "public domain", "mozilla")
+DISTINCTIVE = (
+    "apache", "2 0", "mit", "this software", "by nc 4 0", "attribution sharealike", "public domain", "mozilla",
+    "gnu general", "gnu lesser", "gnu affero", "version 2 of", "version 3 of", "version 2 1", "version 2 june", "version 3 29", "version 3 19",
+    "the software is", "copyright holder nor", "copyright holders", "with or without fee", "free and unencumbered", "this deed",
+    "attribution 4 0", "attribution noncommercial", *(f"identifier {words}" for words in SPDX),
+)
 
 #: Letters and digits, lower-cased; all other ASCII characters separate words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()

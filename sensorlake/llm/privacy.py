@@ -1,6 +1,6 @@
 """Pseudonyms for personal data that keep its format.
 
-Card numbers, phone numbers, network addresses and dates of birth are checked for validity and
+Card, phone, social security and bank account numbers, network addresses and dates of birth are checked for validity and
 then moved to another valid value of the same format by a keyed permutation, a Feistel network
 over the value's two halves.  A permutation never maps two values to one, and the key is the same
 for all documents, so equal values stay linked and different ones stay apart.  E-mail names and
@@ -29,18 +29,28 @@ _DIGIT = r"(?:[ ./()-]{0,2}\d)"
 _LENGTHS = "|".join([*(rf"{code}(?: ?\(0\))?{_DIGIT}{{{n}}}" for code, n in NATIONAL_DIGITS.items()), rf"(?!(?:{'|'.join(NATIONAL_DIGITS)})){COUNTRY}(?: ?\(0\))?{_DIGIT}{{7,12}}"])
 INTERNATIONAL = rf"(?:\+|(?<![\p{{L}}\d.,-])00 ?)(?:{_LENGTHS})(?![\p{{L}}\d])"
 #: North American numbers, numbers with a leading 0 that are no dates, and any number after a word for telephone.
+#: Bare runs of digits count only after such a word, as any number may look like them.
 NATIONAL = "|".join((
     r"(?<![\p{L}\d.,+-])(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\p{L}\d]|[.-]\d)",
-    rf"(?<![\p{{L}}\d.,:/+-])(?!\d\d?[./-]\d\d?[./-](?:19|20)\d\d(?!\d))\(?0[1-9]{_DIGIT}{{7,10}}(?![\p{{L}}\d]|[ .-]\d)",
+    r"(?<![\p{L}\d.,:/+-]|\d[ .-])0[1-9](?:[ .-]\d\d){4}(?![\p{L}\d]|[ .-]\d)",
+    r"(?<![\p{L}\d.,:/+-]|\d[ .-])(?=(?:\D{0,3}\d){9,12}(?!\d))\(?0[1-9]\d{1,3}\)?(?: ?/ ?| - |[ -])\d{3,8}(?:[ -]\d{2,5}){0,3}(?![\p{L}\d]|[ .-]\d)",
     rf"(?<=(?i:phone|mobile|telefon|tel|tél|téléphone|teléfono|móvil|handy)[.:]?\s{{0,3}})\(?\d{_DIGIT}{{6,11}}(?![\p{{L}}\d])"))
 PHONE = rf"(?=[+(\d])(?:{PHONE_334}|{INTERNATIONAL}|{NATIONAL})"
 #: The part of a number that stays: its country code, or the leading 0 or 1 of a national number.
 PHONE_HEAD = rf"^(?:(?:\+|00 ?){COUNTRY}(?: ?\(0\))?|\(?0|1[ .-])"
 
 CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
-ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-#: A value assigned to a name such as token, password or api_key.
-SECRET = r"""(?<=[\s=:"'])(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_-]{8,}"""
+#: US social security, bank account and IPv6 numbers.
+SOCIAL = r"(?<![\p{L}\d.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\d]|-\d)"
+IBAN = r"(?<![\p{L}\d])[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])"
+_HEX = "[0-9A-Fa-f]{1,4}"
+IPV6 = rf"(?<![\p{{L}}\d:.])(?={_HEX}:)(?=[0-9A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\d:])"
+
+#: Four numbers that are not a version.
+ADDRESS = r"(?<!(?i:version|release|firmware|build|ver|v)[ .:]{0,2})(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+#: A value assigned to a name such as token, password or api_key, and cloud access keys, known by their first letters.
+SECRET = (r"""(?<=[\s=:"'])(?<=(?i:token|secret|passwd|password|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[^\s"'<>&,;]{7,}[^\s"'<>&,;.:!?)\]}]"""
+          r"|(?<![\p{L}\d])A[KS]IA[A-Z\d]{16}(?![\p{L}\d])")
 #: Month names in English, French, German and Spanish, and short English ones.
 MONTHS = (
     "january february march april may june july august september october november december "
@@ -55,7 +65,7 @@ BIRTH = (rf"(?=\d|(?<!\p{{L}}){_MONTH})" r"(?<=(?iu:born|birth|dob|geboren|gebur
          rf"|\d\d?(?:st|nd|rd|th|er|\.)? (?:de |of )?{_MONTH}\.?,? (?:de |del )?(?:19|20)\d\d"
          rf"|{_MONTH}\.? \d\d?(?:st|nd|rd|th)?,? (?:19|20)\d\d)(?!\d)")
 #: What a match is follows from its context, so these kinds have groups.
-PRIVATE = f"{EMAIL}|({SECRET})|({BIRTH})|({PHONE})|{ADDRESS}|{CARD}"
+PRIVATE = f"{EMAIL}|({SECRET})|({BIRTH})|{SOCIAL}|{IBAN}|{IPV6}|({PHONE})|{ADDRESS}|{CARD}"
 
 #: Days from 1900-01-01 to 2099-12-31, as a product for the two halves of a date.
 DAY_HALVES = (319, 229)
@@ -84,6 +94,16 @@ def permuted_digits(digits: Column, key: str) -> Column:
     return F.transform(F.array(moved), lambda s: F.concat(F.lpad(s["a"].cast("string"), half.cast("int"), F.lit("0")), F.lpad(s["b"].cast("string"), rest.cast("int"), F.lit("0"))))[0]
 
 
+def permuted_within(digits: Column, valid: Column, key: str) -> Column:
+    """Another digit string that matches the pattern ``valid``, as ``digits`` does.
+
+    Moving on until a valid one is reached is a permutation of the valid ones.  More than half of all
+    strings are valid for every format here, so 60 steps always do.
+    """
+    again = lambda moved, _: F.when(F.rlike(moved, valid), moved).otherwise(permuted_digits(moved, key))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(60)), permuted_digits(digits, key), again)
+
+
 def luhn_sum(digits: Column) -> Column:
     """The card checksum: every second digit from the right counts twice, digit sums added up."""
     values = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)))
@@ -110,7 +130,47 @@ def _phone(value: Column, key: str) -> Column:
     """The country code or leading 0 stays; the digits after it move."""
     digits = _digits(value)
     head = F.when(value.rlike(f"^(?:{PHONE_334})$"), F.length(digits) - 10).otherwise(F.length(_digits(F.regexp_extract(value, PHONE_HEAD, 0))))
-    return _fill(value, F.concat(F.left(digits, head), permuted_digits(F.right(digits, F.length(digits) - head), key + "phone")))
+    own = F.right(digits, F.length(digits) - head)
+    # North American area codes and exchanges begin with 2 to 9; elsewhere a number that has no leading 0 gets none.
+    american = value.rlike(r"^(?:\+?1[ .-]?)?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}$")
+    valid = F.when(american, r"^[2-9]\d\d[2-9]").when(own.startswith("0"), "").otherwise("^[1-9]")
+    return _fill(value, F.concat(F.left(digits, head), permuted_within(own, valid, key + "phone")))
+
+
+def _social(value: Column, key: str) -> Column:
+    valid = r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)"
+    return _fill(value, permuted_within(_digits(value), F.lit(valid), key + "social"))
+
+
+def iban_remainder(account: Column) -> Column:
+    """The account with its first four characters last, letters as 10 to 35, modulo 97: 1 if it is valid."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.left(account, F.lit(4)))
+    values = F.transform(F.split(moved, ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda rest, v: F.when(v > 9, rest * 100 + v).otherwise(rest * 10 + F.coalesce(v, F.lit(0))) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Country and letters stay, the account's digits move and the check digits follow."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    digits = _digits(F.substring(plain, F.lit(5), F.length(plain)))
+    moved = F.transform(F.array(permuted_digits(digits, key + "iban")), lambda d: F.struct(d.alias("d"), _fill(plain, F.concat(F.lit("00"), d)).alias("account")))[0]
+    checked = F.transform(F.array(moved), lambda m: F.concat(F.lpad((98 - iban_remainder(m["account"])).cast("string"), 2, "0"), m["d"]))[0]
+    return F.when((iban_remainder(plain) == 1) & (F.length(digits) > 1), _fill(value, checked)).otherwise(value)
+
+
+def _ipv6(value: Column, key: str) -> Column:
+    """The hexadecimal digits move, the last 30 at most; the groups keep their lengths."""
+    digits = F.lower(F.replace(value, F.lit(":"), F.lit("")))
+    stays = F.greatest(F.length(digits) - 30, F.lit(0))
+    half = F.floor((F.length(digits) - stays + 1) / 2).cast("int")
+    rest = (F.length(digits) - stays - half).cast("int")
+    as_number = lambda part: F.coalesce(F.conv(part, 16, 10).cast("long"), F.lit(0))
+    size = lambda n: F.pow(F.lit(16.0), n).cast("long")
+    moved = permuted(as_number(F.substring(digits, stays + 1, half)), as_number(F.right(digits, rest)), size(half), size(rest), key + "ipv6")
+    hexadecimal = lambda part, n: F.when(n > 0, F.lpad(F.lower(F.hex(part)), n, F.lit("0"))).otherwise("")
+    new = F.transform(F.array(moved), lambda s: F.concat(F.left(digits, stays), hexadecimal(s["a"], half), hexadecimal(s["b"], rest)))[0]
+    place = lambda i: F.length(F.replace(F.substring(value, F.lit(1), i + 1), F.lit(":"), F.lit("")))
+    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c == ":", c).otherwise(F.substring(new, place(i), F.lit(1)))), "")
 
 
 def _address(value: Column, key: str) -> Column:
@@ -172,6 +232,9 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
             .when(kind == 2, _birth(value, key))
             .when(kind == 3, _phone(value, key))
             .when(value.contains("@"), F.concat(F.left(F.sha2(F.concat(F.lit(key + "email"), F.lower(name)), 256), F.lit(16)), F.lit("@"), host))
+            .when(value.contains(":"), _ipv6(value, key))
+            .when(value.rlike("^[A-Z]"), _iban(value, key))
+            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(value, key))
             .when(value.contains("."), _address(value, key))
             .otherwise(_card(value, key)))
 
