@@ -16,7 +16,6 @@ members.  A bucket with too many shingles for one task is cut into blocks, and e
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.chunks import shingle_hashes
 from sensorlake.llm.components import components
 from sensorlake.llm.tables import numbered, stored, text_or_empty, without_rows, written
 
@@ -33,9 +33,6 @@ PLACES = BANDS * BAND_PLACES
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Shingles of a bucket's block that one task holds.
 BLOCK_SHINGLES = 1 << 22
-#: Bytes of a text that are cut into words at a time.
-SLICE = 1 << 22
-SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def shingle_set(text: bytes, shingle_words: int = 3) -> np.ndarray:
@@ -43,17 +40,7 @@ def shingle_set(text: bytes, shingle_words: int = 3) -> np.ndarray:
 
     A text with fewer words is one shingle; one without words has none.
     """
-    found, words, at = [np.empty(0, np.uint64)], [], 0
-    while at < len(text):
-        space = SPACE.search(text, at + SLICE)
-        end = space.start() if space else len(text)
-        words = words[max(0, len(words) - shingle_words + 1):] + text[at:end].lower().split()
-        shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
-        found.append(np.unique(np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64)))
-        at = end
-    if 0 < len(words) < shingle_words:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(words))], np.uint64)
-    return np.unique(np.concatenate(found))
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, shingle_hashes(text, shingle_words, seed=0))]))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -16,10 +16,10 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.chunks import shingle_hashes
 from sensorlake.llm.components import components
 from sensorlake.llm.tables import numbered, stored, text_or_empty, without_rows, written
 
@@ -32,13 +32,10 @@ NEIGHBOURS_AT_ONCE = 1 << 23
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """The SimHash of a text's word shingles, ASCII letters lower-cased; 0 if it has no words."""
-    words = text.lower().split()
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words)))) if len(words) >= shingle_words else [b" ".join(words)]
-    n = max(1, len(words) - shingle_words + 1)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, n)
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    n, ones = 0, np.zeros(64, np.int64)
+    for hashes in shingle_hashes(text, shingle_words, HASH_SEED):
+        n += len(hashes)
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 

@@ -33,7 +33,7 @@ from sensorlake.llm.tokenizers_batch import by_bytes, load_tokenizer
 #: Ids are stored in two bytes; the tokenizer's vocabulary must fit.
 STORED = np.dtype("<u2")
 PACK_BYTES = 1 << 20
-PACKS = "part int, pack int, dictionary string, n_ids long, frames binary, index array<struct<doc_id:long,offset:int,length:int,n_tokens:long>>"
+PACKS = "part int, pack int, dictionary string, before long, n_ids long, frames binary, index array<struct<doc_id:long,offset:int,length:int,n_tokens:long>>"
 
 
 class WordIds:
@@ -108,7 +108,11 @@ def _shared(dictionary: bytes) -> dict:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
-    """Encode all documents and write a token folder.  Null texts count as empty, null ids come first."""
+    """Encode all documents and write a token folder.  
+
+    Null texts count as empty and null ids come first.  Rows that repeat an id are in order of
+    their stored ids.  An empty table gives a folder without documents.
+    """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
@@ -123,25 +127,25 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
         return pa.StructArray.from_arrays([pa.array([len(x) // STORED.itemsize for x in ids], pa.int64()), pa.array(map(compressor.compress, ids), pa.binary())], ["n_tokens", "frame"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        rows, before = chain.from_iterable(batch.to_pylist() for batch in batches), 0
         for number, group in enumerate(by_bytes(rows, lambda row: len(row["frame"]), PACK_BYTES)):
             ends = np.cumsum([len(row["frame"]) for row in group]).tolist()
             index = [{"doc_id": row["doc_id"], "offset": end - len(row["frame"]), "length": len(row["frame"]), "n_tokens": row["n_tokens"]} for row, end in zip(group, ends)]
+            n_ids = sum(row["n_tokens"] for row in group)
             yield pa.RecordBatch.from_pylist([{
-                "part": group[0]["part"], "pack": number, "dictionary": name, "n_ids": sum(row["n_tokens"] for row in group),
+                "part": group[0]["part"], "pack": number, "dictionary": name, "before": before, "n_ids": n_ids,
                 "frames": b"".join(row["frame"] for row in group), "index": index}], pack_schema)
+            before += n_ids
 
     entry = pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("length", pa.int32()), ("n_tokens", pa.int64())])
-    pack_schema = pa.schema([("part", pa.int32()), ("pack", pa.int32()), ("dictionary", pa.string()), ("n_ids", pa.int64()), ("frames", pa.binary()), ("index", pa.list_(entry))])
+    pack_schema = pa.schema([("part", pa.int32()), ("pack", pa.int32()), ("dictionary", pa.string()), ("before", pa.int64()), ("n_ids", pa.int64()), ("frames", pa.binary()), ("index", pa.list_(entry))])
     encoded = docs.select("doc_id", compress(text_or_empty().cast("binary")).alias("ids")).select("doc_id", "ids.*")
-    ordered = written(encoded, "encoded-documents").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = written(encoded, "encoded-documents").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "frame")
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PACKS).write.parquet(f"{folder}/packs")
 
-    packs = spark.read.parquet(f"{folder}/packs").select("part", "pack", "n_ids")
-    parts = packs.groupBy("part").agg(F.sum("n_ids").alias("n_part"))
-    before = parts.select("part", (F.sum("n_part").over(Window.orderBy("part")) - F.col("n_part")).alias("before"))
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("pack")) - F.col("n_ids")
-    packs.withColumn("inside", inside).join(before, "part").select("part", "pack", (F.col("before") + F.col("inside")).alias("start")).write.parquet(f"{folder}/starts")
+    parts = spark.read.parquet(f"{folder}/packs").groupBy("part").agg(F.sum("n_ids").alias("n_part"))
+    start = F.sum("n_part").over(Window.orderBy("part")) - F.col("n_part")
+    parts.select("part", start.alias("part_start")).write.parquet(f"{folder}/starts")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,5 +166,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 pa.array([entry["doc_id"] for entry in index], pa.int64()), pa.array(starts, pa.int64()),
                 pa.array([entry["n_tokens"] for entry in index], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    packs = spark.read.parquet(f"{folder}/packs").join(spark.read.parquet(f"{folder}/starts"), ["part", "pack"])
-    return packs.select("dictionary", "start", "frames", "index").mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
+    # One row per part, so that the packs themselves need not move.
+    packs = spark.read.parquet(f"{folder}/packs").join(spark.read.parquet(f"{folder}/starts"), "part")
+    return packs.select("dictionary", (F.col("part_start") + F.col("before")).alias("start"), "frames", "index").mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from sensorlake.llm import minhash
+from sensorlake.llm import chunks, minhash, simhash
 from tests.llm.documents import frame, rows, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,7 +77,7 @@ def test_places_agree_as_often_as_sets_are_similar():
 
 def test_long_texts_are_cut_without_a_trace(monkeypatch):
     text = " ".join(words(3, 5000)).encode()
-    whole = minhash.shingle_set(text, 3)
-    monkeypatch.setattr(minhash, "SLICE", 100)
-    assert np.array_equal(minhash.shingle_set(text, 3), whole)
+    whole, fingerprint = minhash.shingle_set(text, 3), simhash.fingerprint(text)
+    monkeypatch.setattr(chunks, "SLICE", 100)
+    assert np.array_equal(minhash.shingle_set(text, 3), whole) and simhash.fingerprint(text) == fingerprint
     assert len(minhash.shingle_set(b" one  two ", 3)) == 1

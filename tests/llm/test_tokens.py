@@ -83,3 +83,24 @@ def test_pipeline(spark):
     assert result and {hashlib.sha256(r.decoded).hexdigest() for r in result} <= good
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, []), base_dir).count() == 0, name
+
+
+def test_repeated_ids_keep_their_order_and_empty_tables_work(spark):
+    import os
+    import tempfile
+
+    from sensorlake.llm import token_counts, token_files
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    data = [(i % 3 if i % 4 else None, f"text number {i} " * (i % 5), None, None, 0) for i in range(40)]
+    starts = []
+    for parts in (1, 5):
+        folder = tempfile.mkdtemp(prefix="tokens-") + "/files"
+        token_files.write_tokens(frame(spark, data).repartition(parts), folder, path, end_id=1)
+        starts.append(sorted((r.start, r.n_tokens, str(r.doc_id), bytes(r.ids)) for r in token_files.read_tokens(spark, folder).collect()))
+    assert [s for s, *_ in starts[0]] == [sum(n for _, n, *_ in starts[0][:i]) for i in range(40)]
+    assert [row[:3] for row in starts[0]] == [row[:3] for row in starts[1]]
+    folder = tempfile.mkdtemp(prefix="tokens-") + "/files"
+    token_files.write_tokens(frame(spark, []), folder, path, end_id=1)
+    assert token_files.read_tokens(spark, folder).count() == 0
+    assert token_counts.count_documents(frame(spark, []), path, limit=512).count() == 0
