@@ -1,22 +1,25 @@
-"""Removing passages that repeat anywhere in a corpus, by sorting suffixes in groups of equal prefix.
+"""Removing passages that repeat anywhere in a corpus, with suffix trees over groups of equal prefix.
 
 Every run of ``WINDOW`` words starts a suffix.  Two equal runs are two leaves below one node of
-the corpus's suffix tree, at a depth of ``WINDOW`` words or more.  The tree is never built:
+the corpus's suffix tree, at a depth of ``WINDOW`` words or more.  The tree is built in parts:
 
 1. Each window picks the least hash among its ``PREFIX``-word runs.  The choice depends on the
    window's words alone, so equal windows pick equal prefixes, and neighbouring windows mostly
    share theirs.  Prefixes that occur once in the corpus cannot lead to a repeat.
 2. Suffixes around the other prefixes are sent to the group of their prefix, as short pieces of
-   text that hold several suffixes each.  Within a group suffixes are sorted, which puts the leaves of
-   a node side by side; neighbours that agree over the whole window are repeats.
+   text that hold several suffixes each.  Groups fit into a task's memory.  Each becomes a suffix
+   tree, held as sorted suffixes and the depths at which neighbours part.  Its deep inner nodes
+   whose leaves follow different words are the maximal repeats, and these are taken out.
 3. A prefix with more than ``group_limit`` places would make too large a group.  It is extended to
-   the whole window, whose groups are counted and never gathered.
+   the whole window, where a group is a single deep node: it is counted and never gathered.
 
-Only texts with a repeated prefix are read again to take out the repeats.
+A repeat that is longer than a piece is found in parts, which overlap.  Only texts with a repeated
+prefix are read again to take out the repeats.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain
@@ -33,7 +36,7 @@ from sensorlake.llm.tables import numbered, stored, text_or_empty, written
 WINDOW, PREFIX = 35, 11
 #: Prefix starts within a window.
 CHOICES = WINDOW - PREFIX + 1
-#: Bytes of pieces whose suffixes are sorted together; whole groups are added until it is reached.
+#: Bytes of pieces in one suffix tree; whole groups are added until it is reached.
 TREE_BYTES = 1 << 23
 
 
@@ -118,30 +121,56 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["id", "first", "window"])
 
 
+def maximal_repeats(words: np.ndarray, longest: int, shortest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of ``shortest`` words or more that occur twice and that no word before or after extends.
+
+    ``words`` holds numbers for the words of several pieces of at most ``longest`` words, each
+    followed by a number of its own.  Yields, for every depth of the suffix tree with such runs:
+    the depth in words, the places where the runs start, run by run, and each run's number of places.
+    """
+    ranks, width = {1: words}, 1
+    while width <= longest:  # runs of twice the width, ranked as pairs
+        rank = ranks[width]
+        following = np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))
+        width *= 2
+        ranks[width] = np.unique(rank * (int(rank.max()) + len(rank) + 1) + following, return_inverse=True)[1]
+    leaves = np.argsort(ranks.pop(width))
+    depths = np.zeros(len(leaves), np.int64)  # the last stays 0 and ends every node
+    for width in sorted(ranks, reverse=True):
+        depths[:-1] += width * (ranks[width][leaves[:-1] + depths[:-1]] == ranks[width][leaves[1:] + depths[:-1]])
+    before = np.append(np.append(-1, words)[leaves], -1)
+    for depth in np.unique(depths[depths >= shortest]).tolist():
+        inside = np.diff(np.append(False, depths >= depth).astype(np.int8))
+        first, last = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
+        within = np.column_stack([first, last]).ravel()
+        below = np.column_stack([first, last + 1]).ravel()
+        parts_here = np.minimum.reduceat(depths, within)[::2] == depth
+        differ = np.minimum.reduceat(before, below)[::2] != np.maximum.reduceat(before, below)[::2]
+        first, last = first[parts_here & differ], last[parts_here & differ]
+        sizes = last - first + 1
+        if len(sizes):
+            yield depth, leaves[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)], sizes
+
+
 def repeated_suffixes(pieces: list[bytes]) -> Iterator[tuple[int, int, int]]:
-    """(piece, first, last) of every series of suffixes whose window another suffix shares.
+    """(piece, first, last) of every series of window starts inside maximal repeats.
 
-    ``pieces`` holds words joined by blanks; each word with a whole window after it starts a suffix.
+    ``pieces`` holds words joined by blanks.
     """
-    suffixes, owners = [], []
-    for owner, piece in enumerate(pieces):
-        cuts = np.flatnonzero(np.frombuffer(piece, np.uint8) == 32)
-        starts, ends = [0, *(cuts[:-WINDOW + 1] + 1).tolist()], [*cuts[WINDOW - 1:].tolist(), len(piece)]
-        suffixes += [piece[a:b] for a, b in zip(starts, ends)]
-        owners.append(len(starts))
-    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    shared = np.zeros(len(suffixes) + 1, bool)
-    for a, b in zip(order, order[1:]):
-        if suffixes[a] == suffixes[b]:
-            shared[a] = shared[b] = True
-    begins = np.cumsum([0, *owners])
-    owner_of = np.repeat(np.arange(len(owners)), owners)
-    hits = np.flatnonzero(shared)
-    if len(hits):
-        breaks = np.flatnonzero((np.diff(hits) > 1) | (np.diff(owner_of[hits]) > 0)) + 1
-        for run in np.split(hits, breaks):
-            owner = int(owner_of[run[0]])
-            yield owner, int(run[0] - begins[owner]), int(run[-1] - begins[owner])
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    split = [piece.split(b" ") for piece in pieces]
+    lengths = np.fromiter(map(len, split), np.int64, len(split)) + 1
+    ended = chain.from_iterable(chain(words, (end,)) for end, words in enumerate(split))
+    codes = np.fromiter(map(numbers.__getitem__, ended), np.int64, lengths.sum())
+    steps = np.zeros(len(codes) + 1, np.int64)
+    for depth, places, _ in maximal_repeats(codes, int(lengths.max()) - 1, WINDOW):
+        steps += np.bincount(places, minlength=len(steps)) - np.bincount(places + depth - WINDOW + 1, minlength=len(steps))
+    inside = np.diff(np.append(0, np.cumsum(steps) > 0).astype(np.int8))
+    firsts, lasts = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1) - 1
+    begins = np.cumsum(lengths) - lengths
+    owners = np.searchsorted(begins, firsts, side="right") - 1
+    yield from zip(owners.tolist(), (firsts - begins[owners]).tolist(), (lasts - begins[owners]).tolist())
 
 
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
