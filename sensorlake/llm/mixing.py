@@ -5,23 +5,48 @@ size; what exceeds that is shared out again by weight.  A source's documents fal
 random, its blocks are laid out in a permuted order, and the layout repeats as often as the
 target needs.  The mix takes each source's layout up to its target.
 
-The taken blocks are dealt to output shards by a splitting tree: at each node a random half of
-its blocks goes left and the rest right, so the number of blocks of every source in a half is a
-multivariate hypergeometric draw and the counts add up exactly.  Each shard then takes as many of
-the source's next blocks as it was dealt, which makes the shards disjoint, and shuffles locally.
+The taken blocks are dealt to output shards by a splitting tree over one random order of all of
+them: each node's first half goes left and the rest right, so the number of blocks of every source
+in a half is a multivariate hypergeometric draw and the counts add up exactly.  Each shard then
+takes as many of the source's next blocks as it was dealt, which makes the shards disjoint, and
+shuffles locally.
+
+Neither the sources nor their blocks are ever sorted in one task, however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import WORD, text_or_empty, written
 
-#: Blocks that a source is cut into at least.  The block table is small and is the only thing sorted as one.
+#: Blocks that a source is cut into at least.
 BLOCKS = 256
 #: A block is one task's work, so there are enough of them that none holds many more rows than this.
 BLOCK_ROWS = 1 << 16
+#: Sources or blocks that one task puts in order.
+PART_ROWS = 1 << 16
+
+
+def in_order(table: DataFrame, order: list[Column], *sums: str) -> DataFrame:
+    """Add each row's ``place`` from 0 in a total order of named columns and the number of ``rows``.
+
+    For every column in ``sums``, also add its sum over all rows before (``_before``) and over all
+    rows (``_total``).  Tasks order a range of rows each and start from the sums of earlier ranges.
+    """
+    cut = table.repartitionByRange(table.count() // PART_ROWS + 1, *order).withColumn("range", F.spark_partition_id())
+    cut = written(cut, "ordered-ranges")
+    earlier, everything = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    own = cut.groupBy("range").agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in sums))
+    start = own.select(F.col("range"), *(column for name in ("n", *sums) for column in (
+        F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_start"), F.sum(name).over(everything).alias(f"{name}_total"))))
+    inside = Window.partitionBy("range").orderBy(*order)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    return cut.join(start, "range").select(
+        *table.columns, (F.col("n_start") + F.row_number().over(inside) - 1).alias("place"), F.col("n_total").alias("rows"),
+        *((F.col(f"{name}_start") + F.coalesce(F.sum(name).over(before), F.lit(0))).alias(f"{name}_before") for name in sums),
+        *(f"{name}_total" for name in sums))
 
 
 def source_targets(sizes: DataFrame, weights: list[int], most_repeats: int) -> DataFrame:
@@ -31,34 +56,30 @@ def source_targets(sizes: DataFrame, weights: list[int], most_repeats: int) -> D
     how soon they reach their limit, a source is limited if its limit lies below the level that
     the others would share once all sources before it are.
     """
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(by_name) - 1) % len(weights) + 1)
-    table = sizes.withColumn("weight", weight).withColumn("limit", F.col("source_size") * most_repeats)
-    ordered = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
-    before, everything = ordered.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    words_left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    table = table.withColumn("level", words_left / weight_left)
-    limited = F.col("limit") < F.col("level") * F.col("weight")
+    table = in_order(sizes, [F.col("source").asc_nulls_last()])
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int"))
+    table = table.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * most_repeats).alias("limit"))
+    soonest = [F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()]
+    table = in_order(table, soonest, "source_size", "weight", "limit")
+    table = table.withColumn("level", F.expr("(source_size_total - limit_before) / (weight_total - weight_before)"))
+    table = written(table.withColumn("limited", F.expr("limit < level * weight")), "source-levels")
     # The first source that is not limited shows the level that all unlimited ones share.
-    table = table.withColumn("shared", F.min(F.when(~limited, F.struct(F.col("limit") / F.col("weight"), F.col("source").isNull(), "source", "level"))).over(everything)["level"])
-    return table.select("source", "source_size", F.when(limited, F.col("limit")).otherwise(F.col("weight") * F.col("shared")).cast("double").alias("target"))
+    shared = table.where("not limited").agg(F.min_by("level", "place").alias("level")).scalar()
+    return table.select("source", "source_size", F.when(F.col("limited"), F.col("limit")).otherwise(F.col("weight") * shared).cast("double").alias("target"))
 
 
 def deal(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     """Add column ``shard``: the splitting tree over ``shards`` leaves, a power of two.
 
     ``blocks`` holds (source, draw, ...), where a source's blocks count their ``draw`` from 1.
+    The binary digits of a shard are the turns from the root to its leaf.
     """
-    table = blocks.withColumn("node", F.lit(0))
-    for level in range(shards.bit_length() - 1):
-        at_random = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), F.lit(level), "source", "draw"), "source", "draw")
-        left = 2 * F.row_number().over(at_random) <= F.count("*").over(Window.partitionBy("node"))
-        table = table.withColumn("left", left).withColumn("node", 2 * F.col("node") + F.when(F.col("left"), 0).otherwise(1)).drop("left")
+    at_random = in_order(blocks.select("source", "draw"), [F.xxhash64(F.lit(seed), "source", "draw"), F.col("source"), F.col("draw")])
+    leaves = at_random.select("source", "draw", F.expr(f"cast(place * {shards} div rows as int)").alias("leaf"))
     # Exchange places within each source, so that its n-th block goes to the n-th of its places.
-    places = table.select("source", "node", F.row_number().over(Window.partitionBy("source").orderBy("node", "draw")).alias("draw"))
+    places = leaves.select("source", "leaf", F.row_number().over(Window.partitionBy("source").orderBy("leaf", "draw")).alias("draw"))
     same = [F.col("b.source").eqNullSafe(F.col("p.source")), F.col("b.draw") == F.col("p.draw")]
-    return blocks.alias("b").join(places.alias("p"), same).select("b.*", F.col("p.node").alias("shard"))
+    return blocks.alias("b").join(places.alias("p"), same).select("b.*", F.col("p.leaf").alias("shard"))
 
 
 def draw(docs: DataFrame, carry: list[str], weights: list[int], most_repeats: int, shards: int, seed: int) -> DataFrame:
