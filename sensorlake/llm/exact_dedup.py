@@ -3,7 +3,8 @@
 Every partition builds a counting quotient filter of its texts' 64-bit fingerprints.  Filters
 with the same fingerprint prefix merge in one task each; the merged counts tell which
 fingerprints occur more than once.  Only texts with such a fingerprint are compared, byte by
-byte, by grouping on the text itself.  All other texts are known to be unique and are not moved.
+byte, by grouping on the text itself.  All other texts are known to be unique and stay where they
+are read, however many copies there are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm import quotient_filter
-from sensorlake.llm.tables import numbered, stored, text_or_empty, without_rows, written
+from sensorlake.llm.tables import at_places, numbered, stored, text_or_empty, without_rows, written
 
 #: Fingerprints that a merged filter holds on average; the number of filters follows from it.
 FILTER_SIZE = 1 << 16
@@ -44,12 +45,13 @@ def _judged(docs: DataFrame) -> DataFrame:
     table = numbered(docs, text_sha256=F.sha2(text_or_empty(), 256), fingerprint=F.xxhash64(text_or_empty()))
     table = written(table.select("doc.doc_id", "row", "text_sha256", "fingerprint"), "text-signatures")
     repeated = written(repeated_fingerprints(table), "repeated-fingerprints")
-    bodies = docs.select(text_or_empty().alias("body"), F.xxhash64(text_or_empty()).alias("fingerprint"))
-    # Grouped by the text alone, so that copies are counted where the join leaves them and only then move.
-    equal = bodies.join(repeated, "fingerprint").groupBy("body").agg(F.count("*").alias("n")).where("n > 1")
+    suspects = written(table.join(repeated, "fingerprint"), "rows-with-repeated-fingerprints")
+    bodies = at_places(docs, suspects, "left_semi", "suspected-copies").select(text_or_empty().alias("body"))
+    # Grouped by the text alone, so that copies are counted where they are read and only then move.
+    equal = bodies.groupBy("body").agg(F.count("*").alias("n")).where("n > 1")
     equal = written(equal.select(F.sha2("body", 256).alias("text_sha256")), "equal-texts")
     # Grouped before the join, so that a large group of copies is added up where its rows are.
-    groups = table.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("size"))
+    groups = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("size"))
     found = table.join(written(groups.join(equal, "text_sha256"), "copy-groups"), "text_sha256", "left")
     return found.select(
         "doc_id", "row", "text_sha256",

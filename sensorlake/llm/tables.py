@@ -11,6 +11,9 @@ from sensorlake.session import new_run_dir
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Places of documents that are broadcast at once, about 100 MB.
+PLACES_AT_ONCE = 1 << 20
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table into the cluster's shared folder and read it back.
@@ -45,9 +48,31 @@ def numbered(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), row.alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def at_places(docs: DataFrame, places: DataFrame, how: str, name: str, limit: int = PLACES_AT_ONCE) -> DataFrame:
+    """Stored documents at the given places (``left_semi``), or all others (``left_anti``).
+
+    Only the places travel; texts stay where they are read.  More than ``limit`` places don't go
+    into one broadcast.  The files are then dealt into portions, and each portion is joined with
+    its own places and written before the next one starts.
+    """
+    places = written(places.select("row"), name)
+    portions = max(1, -(-places.count() // limit))
+    if portions == 1:
+        return numbered(docs).join(F.broadcast(places), "row", how).select("doc.*")
+    portion = F.pmod("row.file", F.lit(portions))
+    sizes = dict(places.groupBy(portion).count().collect())
+    path = new_run_dir(docs.sparkSession, f"{name}-applied")
+    for i in range(portions):
+        here = places.where(portion == i)
+        # A single file may hold more places than a broadcast should; then Spark chooses the join.
+        here = F.broadcast(here) if sizes.get(i, 0) <= 2 * limit else here
+        numbered(docs).where(portion == i).join(here, "row", how).select("doc.*").write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path)
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """Stored documents except the given rows."""
-    return numbered(docs).join(written(dropped.select("row"), name), "row", "left_anti").select("doc.*")
+    return at_places(docs, dropped, "left_anti", name)
 
 
 def text_or_empty(name: str = "text") -> Column:
