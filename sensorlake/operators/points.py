@@ -113,22 +113,16 @@ def duplicate_report(points: DataFrame, fields=FIELDS) -> DataFrame:
 
     A time is repeated when it has more than one row, and conflicting when
     its rows differ in any field (null equals null, null differs from any
-    number).  Per (device, time) only counts, minima and maxima are kept, so
-    even a huge group of copies is reduced map-side.
+    number).  Equal rows are counted first, so even a huge group of copies is
+    reduced before it moves.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for f in fields:
-        aggs += [F.min(f).alias(f"_min_{f}"), F.max(f).alias(f"_max_{f}"), F.count(f).alias(f"_cnt_{f}")]
-    per_time = points.groupBy(F.col("dev_id").alias("device"), "time").agg(*aggs)
-    differs = F.lit(False)
-    for f in fields:
-        cnt = F.col(f"_cnt_{f}")
-        differs = differs | ((cnt > 0) & (cnt < F.col("_n"))) | (F.col(f"_min_{f}") != F.col(f"_max_{f}"))
+    variants = points.groupBy(F.col("dev_id").alias("device"), "time", *fields).agg(F.count(F.lit(1)).alias("_n"))
+    per_time = variants.groupBy("device", "time").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_variants"))
     return per_time.groupBy("device").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_times"),
         F.count(F.when(F.col("_n") > 1, 1)).alias("n_repeated"),
-        F.count(F.when(differs, 1)).alias("n_conflicting"),
+        F.count(F.when(F.col("_variants") > 1, 1)).alias("n_conflicting"),
     )
 
 
