@@ -6,9 +6,9 @@ Every micro-batch is parsed and normalised exactly like the batch ingest,
 reduced to the first row per (device, time) by arrival (modification time,
 then path, then line), and merged insert-only into the history store.
 
-Only the stored keys of the batch's devices and time span are read.  A
-micro-batch is bounded by the files that arrived, so its new rows are appended
-sorted within each task, without a further shuffle.
+Only the stored keys of the batch's devices and time span are read.  New rows
+are appended in ranges of device and time, so a micro-batch adds few files to
+each device's folder, however many devices it holds.
 
 A replayed micro-batch is harmless: rows whose (device, time) is already
 stored are never added again, and each append is committed atomically by the
@@ -104,7 +104,9 @@ def _owned_schema() -> T.StructType:
 
 
 def _write_owned(rows: DataFrame, path: str, mode: str) -> None:
-    rows = rows.select(*_owned_schema().fieldNames()).sortWithinPartitions("owner", "device", "time")
+    """Write rows in ranges of owner, device and time, so that not every task adds a file to every device's folder."""
+    order = ["owner", "device", "time"]
+    rows = rows.select(*_owned_schema().fieldNames()).repartitionByRange(*order).sortWithinPartitions(*order)
     rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("owner", "device").parquet(path)
 
 
@@ -112,7 +114,7 @@ def create_owned_history(history: DataFrame, path: str) -> None:
     """A history for :func:`start_folder_ingest` that starts with the given rows."""
     nothing = [F.lit(None).cast(kind).alias(name) for name, kind in ARRIVAL_COLUMNS.items()]
     rows = with_mcci_columns(history).select("*", *nothing, F.lit(0).alias("owner"))
-    _write_owned(rows.repartitionByRange("device", "time"), path, "append")
+    _write_owned(rows, path, "append")
 
 
 def _read_owned(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from sensorlake.schema import FIELDS
 from sensorlake.sources.folders import read_export_folders
 from sensorlake.sources.history import create_history, keys_near, list_devices, read_history, write_history
 from sensorlake.sources.responses import reply_status
+from sensorlake.streaming.exports import create_owned_history, merge_files
 from sensorlake.streaming.tables import compact, log_writer, read_table
 
 DAY = dt.datetime(2024, 5, 1, 12)
@@ -43,6 +44,17 @@ def test_keys_near_a_batch_prune_the_store(spark):
     assert "GreaterThanOrEqual(time" in plan
 
 
+def test_arriving_files_add_few_files_to_each_device(spark):
+    path = tempfile.mkdtemp(prefix="history-") + "/store"
+    create_owned_history(_history(spark, []), path)
+    # A made-up export of many devices.
+    lines = ["device,time,pm.2.5", *[f"d{i:02},2024-05-01T{h:02}:00:00Z,1" for i in range(30) for h in range(20)]]
+    raw = spark.createDataFrame([(line, "file:/x/mcci/a.csv", 0, DAY) for line in lines], "line string, _file string, _block long, modified_at timestamp")
+    merge_files(spark, raw.coalesce(1), path)
+    assert spark.read.parquet(path).count() == 600
+    assert len(glob.glob(f"{path}/owner=*/device=*/*.parquet")) <= 30 + 8
+
+
 def test_export_folders_update_a_history_in_place(spark):
     # Made-up exports: two vendors' files, one of them named by a download number alone.
     root, path = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="history-") + "/store"
