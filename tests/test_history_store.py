@@ -13,7 +13,7 @@ from sensorlake.operators.filters import metric_series
 from sensorlake.plans import exports, replies, server_points
 from sensorlake.schema import FIELDS
 from sensorlake.sources.folders import read_export_folders
-from sensorlake.sources.history import create_history, keys_near, list_devices, read_history, write_history
+from sensorlake.sources.history import append_new, create_history, keys_near, list_devices, read_history, write_history
 from sensorlake.sources.responses import reply_status
 from sensorlake.streaming.exports import create_owned_history, merge_files
 from sensorlake.streaming.tables import compact, log_writer, read_table
@@ -44,6 +44,15 @@ def test_keys_near_a_batch_prune_the_store(spark):
     assert "GreaterThanOrEqual(time" in plan
 
 
+def test_appended_rows_add_few_files_to_each_device(spark):
+    path = tempfile.mkdtemp(prefix="history-") + "/store"
+    create_history(spark, path)
+    rows = [(f"d{i:02}", DAY + dt.timedelta(hours=h), 1.0) for i in range(30) for h in range(20)]
+    append_new(spark, _history(spark, rows).repartition(8, "device", "time"), path)
+    assert read_history(spark, path).count() == len(rows)
+    assert len(glob.glob(f"{path}/device=*/*.parquet")) <= 30 + 8
+
+
 def test_arriving_files_add_few_files_to_each_device(spark):
     path = tempfile.mkdtemp(prefix="history-") + "/store"
     create_owned_history(_history(spark, []), path)
