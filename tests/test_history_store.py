@@ -16,6 +16,7 @@ from sensorlake.sources.folders import read_export_folders
 from sensorlake.sources.history import append_new, create_history, keys_near, list_devices, read_history, write_history
 from sensorlake.sources.responses import reply_status
 from sensorlake.streaming.exports import create_owned_history, merge_files
+from sensorlake.streaming.points import merge_points_batch
 from sensorlake.streaming.tables import compact, log_writer, read_table
 
 DAY = dt.datetime(2024, 5, 1, 12)
@@ -53,6 +54,16 @@ def test_appended_rows_add_few_files_to_each_device(spark):
     assert len(glob.glob(f"{path}/device=*/*.parquet")) <= 30 + 8
 
 
+def test_arriving_points_add_few_files_to_each_device(spark):
+    path = tempfile.mkdtemp(prefix="history-") + "/store"
+    create_history(spark, path)
+    hours = [DAY + dt.timedelta(hours=h) for h in range(20)]
+    points = spark.createDataFrame([(f"d{i:02}", t, t) for i in range(30) for t in hours], "dev_id string, time timestamp, received_at timestamp")
+    merge_points_batch(spark, points.select("*", *[F.lit(1.0).alias(c) for c in FIELDS]), path)
+    assert read_history(spark, path).count() == 600
+    assert len(glob.glob(f"{path}/device=*/*.parquet")) <= 30 + 8
+
+
 def test_arriving_files_add_few_files_to_each_device(spark):
     path = tempfile.mkdtemp(prefix="history-") + "/store"
     create_owned_history(_history(spark, []), path)
