@@ -48,20 +48,24 @@ def raw_lines(text: DataFrame) -> DataFrame:
 
 
 def numbered_lines(raw: DataFrame) -> DataFrame:
-    """Path below the root, folder and line number for :func:`raw_lines` of whole files."""
+    """Path below the root, folder and line number for :func:`raw_lines` of whole files.
+
+    Paths are decoded once per split, not for every line.
+    """
     raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    path = _relative_path(F.col("_file"))
     offsets = splits.select(
-        "_file", "_block", "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        "_file",
+        "_block",
+        path.alias("path"),
+        F.regexp_extract(path, r"^([^/]+)/", 1).alias("folder"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first_id")).alias("_shift"),
     )
-    numbered = raw.join(offsets, ["_file", "_block"]).select(
-        _relative_path(F.col("_file")).alias("path"),
-        "modified_at",
-        (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("int").alias("line_no"),
-        "line",
+    return raw.join(offsets, ["_file", "_block"]).select(
+        "path", "modified_at", (F.col("_shift") + F.col("_id") + 1).cast("int").alias("line_no"), "line", "folder"
     )
-    return numbered.withColumn("folder", F.regexp_extract("path", r"^([^/]+)/", 1))
 
 
 def read_export_folders(

@@ -5,7 +5,7 @@ import tempfile
 
 import duckdb
 
-from sensorlake.sources.folders import read_export_folders, read_reply_files
+from sensorlake.sources.folders import VENDOR_FOLDERS, read_export_folders, read_export_lines, read_reply_files
 
 
 def _write_tree(base, root):
@@ -44,6 +44,15 @@ def test_round_trip_of_export_folders(spark, data_root):
     assert got_l == sorted(x for x in lines if visible(x[0]))
 
 
+def test_paths_are_decoded_once_per_split(spark):
+    root = tempfile.mkdtemp(prefix="exports-")
+    for folder in VENDOR_FOLDERS:
+        os.makedirs(f"{root}/{folder}")
+    plan = read_export_lines(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    lines, splits = plan.split("Window", 1)[0].split("Join")[0], plan
+    assert "UrlCodec" in splits and "UrlCodec" not in lines, plan
+
+
 def test_reply_files(spark):
     folder = tempfile.mkdtemp(prefix="replies-")
     # Made-up replies for the test: one usable body and one error.
