@@ -80,9 +80,10 @@ def prepared_files(files: DataFrame) -> DataFrame:
         .withColumn("names", names)
         .withColumn("canonical", F.transform("names", lambda n: canonical_name(F.col("folder"), n)))
         .withColumn("has_device", F.array_contains("names", "device"))
+        .withColumn("device_position", F.array_position("canonical", F.lit("device")).cast("int"))
         .withColumn(
             "positions",
-            F.struct(*[F.array_position("canonical", F.lit(n)).cast("int").alias(n) for n in ("device", *READING_VALUES)]),
+            F.array(*[F.array_position("canonical", F.lit(n)).cast("int") for n in READING_VALUES]),
         )
         .withColumn("readable", F.col("csv") & ((F.col("folder") != "mcci") | F.col("has_device")))
     )
@@ -149,11 +150,6 @@ def header_mapping(files: DataFrame) -> DataFrame:
     )
 
 
-def _canonical_value(name: str) -> Column:
-    """The field of a line under a canonical column name (position resolved once per file)."""
-    return F.get(F.col("fields"), F.col("positions")[name] - 1)
-
-
 def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, outdoor: str = OUTDOOR_DEVICE) -> DataFrame:
     """Every data line of a CSV export with its device, instant and reject reason.
 
@@ -165,7 +161,10 @@ def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, out
     to the end of the gap.
 
     The parse steps are separate projections so that each costly expression
-    is evaluated once per line and the generated code stays compact.
+    is evaluated once per line.  Device, time and reason leave theirs as the one
+    element of an array: a later filter on them would otherwise be worked out
+    from the text again.  Numbers are read in one loop over the fields, as code
+    written out for every column grows too long to be compiled.
     """
     folder = F.col("folder")
     awair = folder == "awair"
@@ -173,7 +172,7 @@ def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, out
         file_lines(files, lines)
         .withColumn("_wall", F.when(awair, parse_wall_clock(F.col("time_text"))))
         .withColumn("_instant", F.when(~awair, parse_instant(F.col("time_text"))))
-        .withColumn("_raw_device", _canonical_value("device"))
+        .withColumn("_raw_device", F.get(F.col("fields"), F.col("device_position") - 1))
     )
     df = df.withColumn("_kind", wall_clock_kind(F.col("_wall"), tz))
     time = F.when(awair, localize_wall_clock(F.col("_wall"), tz, F.col("_kind"))).otherwise(F.col("_instant"))
@@ -193,11 +192,11 @@ def classified_lines(files: DataFrame, lines: DataFrame, tz: str = LOCAL_TZ, out
     )
     df = df.select(
         "path", "folder", "line_no", "line", "modified_at", "readable", "time_text", "fields", "positions",
-        device.alias("device"), time.alias("time"), reason.alias("reason"),
-    )
+        F.inline(F.array(F.struct(device.alias("device"), time.alias("time"), reason.alias("reason")))),
+    ).withColumn("numbers", F.transform("positions", lambda p: to_number(F.get(F.col("fields"), p - 1))))
     values = []
-    for name in READING_VALUES:
-        number = to_number(_canonical_value(name))
+    for i, name in enumerate(READING_VALUES):
+        number = F.col("numbers")[i]
         if name == "temp_f":
             number = F.when(folder == "mcci", celsius_to_fahrenheit(number)).otherwise(number)
         values.append(number.alias(name))

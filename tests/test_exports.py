@@ -188,3 +188,10 @@ def test_one_pass_consolidation_equals_sequence_and_is_idempotent(spark, data_ro
     twice = consolidate_device_histories(spark, base, history=once)
     assert sorted(map(tuple, twice.collect()), key=str) == sequential
     assert once.groupBy("device", "time").count().where("count > 1").count() == 0
+
+
+def test_each_line_is_split_and_its_time_parsed_once(spark):
+    plan = src.accepted_readings(*_tables(spark, MCCI), ["mcci"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
+    # One parse for the format, one more for fractions beyond microseconds, one for wall clocks.
+    assert plan.count("gettimestamp(") == 3
