@@ -45,6 +45,20 @@ def test_keys_near_a_batch_prune_the_store(spark):
     assert "GreaterThanOrEqual(time" in plan
 
 
+def test_keys_near_a_batch_read_it_once(spark):
+    path = tempfile.mkdtemp(prefix="history-") + "/store"
+    write_history(_history(spark, [(d, DAY, 1.0) for d in "abc"]), path)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(device):
+        read.add(1)
+        return device
+
+    batch = _history(spark, [("b", DAY, 2.0), ("c", DAY, 2.0), ("d", DAY, 2.0)]).select(F.udf(counted)("device").alias("device"), "time")
+    assert sorted(r.device for r in keys_near(read_history(spark, path), batch).collect()) == ["b", "c"]
+    assert read.value == 3
+
+
 def test_appended_rows_add_few_files_to_each_device(spark):
     path = tempfile.mkdtemp(prefix="history-") + "/store"
     create_history(spark, path)
